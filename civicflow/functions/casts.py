@@ -82,7 +82,7 @@ def to_utc_naive(col: Column, strict: bool = True) -> Column:
     local = F.regexp_extract(col, _ISO, 1)
     zone = F.regexp_extract(col, _ISO, 5)
     wall = F.when(local != "", local.try_cast("timestamp_ntz"))
-    utc = F.timestampadd("MINUTE", -_offset_minutes(zone), wall)
+    utc = F.timestamp_add("MINUTE", -_offset_minutes(zone), wall)
     if not strict:
         return utc
     return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).when(

@@ -47,6 +47,22 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value, so executors run them
+    without having this package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique location under the shared root for one run of one job."""
     return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

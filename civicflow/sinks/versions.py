@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from civicflow.session import path_exists
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -59,6 +61,8 @@ class VersionedStore:
         return f"{self.root}/_commits"
 
     def commits(self) -> list[Commit]:
+        if not path_exists(self.spark, self.commits_root):
+            return []
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_root}/*").collect()
         except AnalysisException:

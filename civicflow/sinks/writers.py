@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.operators.aggregates import with_row_count
+from civicflow.session import ship_by_value
+
+ship_by_value(sys.modules[__name__])
 
 
 def _textual(df: DataFrame) -> DataFrame:
