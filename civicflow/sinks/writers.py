@@ -105,6 +105,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     """
     opts = dict(CSV_OPTIONS)
     opts["header"] = "true" if header else "false"
+    # The parser hands back nullValue for an unquoted empty field and emptyValue for
+    # "", and Spark turns whatever equals nullValue into NULL. A value no field can
+    # hold as nullValue keeps the two apart.
+    opts["nullValue"] = "\u0000"
+    opts["emptyValue"] = ""
     opts.pop("lineSep")
     return (spark.read.schema(schema).options(**opts)
             .option("multiLine", "true").option("mode", "FAILFAST")
