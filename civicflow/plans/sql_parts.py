@@ -67,4 +67,4 @@ def label_code(x: str) -> str:
 
 
 def attribute(fields: str, label: str) -> str:
-    return (f"coalesce(list_filter({fields}, e -> e.fieldLabel = '{label}')[1].valueLabel, '')")
+    return (f"coalesce(list_filter({fields}, lambda e: e.fieldLabel = '{label}')[1].valueLabel, '')")

@@ -71,6 +71,22 @@ def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None
     return Published(commit, rows)
 
 
+def publish_or_report(df: DataFrame, root: str, name: str, primary_key: str | None = None) -> DataFrame:
+    """Publish a refresh, or report why it was refused.
+
+    Returns the published columns whose type the refresh would change (dataset,
+    column, published_type, new_type); an empty report means it was published. A
+    refused refresh writes nothing, so readers keep the previous version.
+    """
+    spark = df.sparkSession
+    try:
+        publish_dataset(df, root, name, primary_key)
+        changes: list = []
+    except SchemaChangeError as err:
+        changes = err.changes
+    return spark.createDataFrame(changes, "dataset string, column string, published_type string, new_type string")
+
+
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Rows of the last committed version of a dataset, with its published types."""
     store = dataset_store(spark, root, name)
@@ -106,3 +122,33 @@ def read_feed(spark: SparkSession, root: str, name: str, schema: T.StructType |
             raise FileNotFoundError(f"feed {name} has never been published")
         return empty_frame(spark, schema)
     return read_json_array(spark, latest.path(store.root, "feed"), schema or latest.schema)
+
+
+def table_store(spark: SparkSession, root: str, name: str) -> VersionedStore:
+    return VersionedStore(spark, f"{root.rstrip('/')}/tables/{name}")
+
+
+def replace_table(df: DataFrame, root: str, name: str, version: int | None = None) -> Published:
+    """Replace a table in full: write a new Parquet version, then commit it.
+
+    The plan may read the very table it replaces: the old version stays on disk and
+    visible until the new one is committed, so a failure never empties the table.
+    """
+    store = table_store(df.sparkSession, root, name)
+    version = store.next_version() if version is None else version
+    data_dir = store.new_data_dir(version)
+    from civicflow.operators.aggregates import with_row_count
+
+    counted, obs = with_row_count(df)
+    counted.write.mode("errorifexists").parquet(store.data_path(data_dir, "data"))
+    commit = store.commit(version, name, df.schema, {"parquet": f"{data_dir}/data"}, int(obs.get["rows"]))
+    return Published(commit, commit.rows or 0)
+
+
+def read_table_version(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The last committed version of a table written by :func:`replace_table`."""
+    store = table_store(spark, root, name)
+    latest = store.latest()
+    if latest is None:
+        raise FileNotFoundError(f"table {name} has never been written")
+    return spark.read.schema(latest.schema).parquet(latest.path(store.root, "parquet"))

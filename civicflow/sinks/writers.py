@@ -43,23 +43,34 @@ def _array_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"value": ["[]" if first else "]"]})
 
 
-def write_json_array(df: DataFrame, path: str, single_file: bool = True) -> int:
-    """Write rows as top-level JSON arrays with explicit nulls; returns the row count.
+def json_objects(df: DataFrame, keep_nulls: bool = True) -> DataFrame:
+    """One JSON object per row (column ``value``), serialised on the JVM."""
+    return _textual(df).select(F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                                         {"ignoreNullFields": "false" if keep_nulls else "true"}).alias("value"))
+
 
-    Objects are serialised in parallel on the JVM. With ``single_file`` one task writes
-    the one array file (the serialised text is shuffled to it); otherwise every
-    partition writes its own valid array. Zero rows give the text ``[]``. The count is
-    observed during the write, not by a second pass.
+def write_json_objects(objs: DataFrame, path: str, single_file: bool = True) -> int:
+    """Write serialised objects (column ``value``) as top-level JSON arrays.
+
+    With ``single_file`` one task writes the one array file (only the serialised text
+    is shuffled to it); otherwise every partition writes its own valid array. Zero
+    rows give the text ``[]``. Returns the row count, observed during the write.
     """
-    objs = _textual(df).select(
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("value"))
-    counted, obs = with_row_count(objs)
+    counted, obs = with_row_count(objs.select("value"))
     if single_file:
         counted = counted.repartition(1)
     lines = counted.mapInPandas(_array_lines, "value string")
     lines.write.mode("errorifexists").text(path)
-    rows = obs.get["rows"]
-    return int(rows)
+    return int(obs.get["rows"])
+
+
+def write_json_array(df: DataFrame, path: str, single_file: bool = True) -> int:
+    """Write rows as top-level JSON arrays with explicit nulls; returns the row count.
+
+    Dates are written as ``YYYY-MM-DD`` and times as ``YYYY-MM-DD HH:MM:SS`` with a
+    fraction only when non-zero.
+    """
+    return write_json_objects(json_objects(df), path, single_file)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from civicflow.sinks.publish import read_feed
+from civicflow.sinks.publish import feed_store
 from civicflow.sinks.writers import read_csv, read_json_array, read_sheet_csv
 
 # Columns of the waitlist sheet, in sheet order (the sheet has no usable header).
@@ -70,13 +70,17 @@ PRIOR_SCHEMA = T.StructType([
 def read_prior_snapshot(spark: SparkSession, publish_root: str, feed: str = "school_waitlists") -> DataFrame:
     """The prior snapshot: the last committed version of the published feed, staged.
 
-    Before the first publish this is an empty table with the same columns and types.
-    A version being written (not yet committed) is never visible.
+    The feed is read with the schema recorded when it was published. Before the
+    first publish this is an empty table with the same columns and types. A version
+    being written (not yet committed) is never visible.
     """
     from civicflow.plans.staging import stage_prior_waitlist
 
-    published = read_feed(spark, publish_root, feed, SCHOOL_WAITLISTS_SCHEMA)
-    return stage_prior_waitlist(published)
+    store = feed_store(spark, publish_root, feed)
+    latest = store.latest()
+    if latest is None:
+        return spark.createDataFrame([], PRIOR_SCHEMA)
+    return stage_prior_waitlist(read_json_array(spark, latest.path(store.root, "feed"), latest.schema))
 
 
 def read_waitlist_sheet(spark: SparkSession, path: str) -> DataFrame:
