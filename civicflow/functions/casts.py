@@ -60,16 +60,9 @@ def date_prefix(col: Column) -> Column:
     return F.when(shaped, F.try_to_date(head, "yyyy-MM-dd"))
 
 
-_ISO = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?)"
-        r"[ ]*(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
-
-
-def _offset_minutes(zone: Column) -> Column:
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
-    hours = F.substring(digits, 1, 2).cast("int")
-    minutes = F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0))
-    return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 60 + minutes))
+# An explicit UTC offset at the end of a date-time text: Z, +hh, +hh:mm or +hhmm.
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def to_utc_naive(col: Column, strict: bool = True) -> Column:
@@ -77,17 +70,18 @@ def to_utc_naive(col: Column, strict: bool = True) -> Column:
 
     An offset (``Z``, ``+hh``, ``+hh:mm``, ``+hhmm``) is applied; text without one is
     taken as UTC; ``T`` or a space separates date and time. Invalid text is NULL when
-    lenient and an error when strict. The session time zone plays no part.
+    lenient and an error when strict. The session time zone plays no part: zoned
+    text goes through its absolute instant (epoch microseconds), unzoned text is read
+    as a wall-clock time directly. Each parse runs once per value.
     """
-    local = F.regexp_extract(col, _ISO, 1)
-    zone = F.regexp_extract(col, _ISO, 5)
-    wall = F.when(local != "", local.try_cast("timestamp_ntz"))
-    utc = F.timestamp_add("MINUTE", -_offset_minutes(zone), wall)
+    zoned = col.contains(":") & col.rlike(_ZONE_SUFFIX)
+    instant = F.unix_micros(col.try_cast("timestamp"))
+    from_instant = F.timestamp_add("MICROSECOND", instant, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    utc = F.when(zoned, from_instant).otherwise(col.try_cast("timestamp_ntz"))
     if not strict:
         return utc
-    return F.when(col.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        utc.isNotNull(), utc
-    ).otherwise(F.raise_error(F.concat(F.lit("not a valid time: "), col)).cast("timestamp_ntz"))
+    failure = F.raise_error(F.concat(F.lit("not a valid time: "), col)).cast("timestamp_ntz")
+    return F.coalesce(utc, F.when(col.isNotNull(), failure))
 
 
 def naive_timestamp(col: Column) -> Column:

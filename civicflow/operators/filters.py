@@ -50,6 +50,25 @@ def within_lookback(col: Column, run_date: date, months: int = 12) -> Column:
     return col.between(F.date_sub(end, 31 * months), end)
 
 
+def text_date_window(text: Column, start: date, end: date) -> Column:
+    """A filter on raw date text that Parquet statistics can use.
+
+    Any text that starts with a ``YYYY-MM-DD`` date inside ``[start, end]`` sorts
+    between ``start`` and the day after ``end``, so this comparison is implied by the
+    exact date test and safe to add in front of it; unlike a parsed date it is pushed
+    down to the scan, where row groups outside the window are skipped unread.
+    """
+    from datetime import timedelta
+
+    return (text >= F.lit(start.isoformat())) & (text < F.lit((end + timedelta(days=1)).isoformat()))
+
+
+def lookback_start(run_date: date, months: int) -> date:
+    from datetime import timedelta
+
+    return run_date - timedelta(days=31 * months)
+
+
 def within_last_days(col: Column, run_date: date, days: int = 30) -> Column:
     """Dates on or after ``days`` days before the run date."""
     return col >= F.date_sub(F.lit(run_date), days)

@@ -93,3 +93,29 @@ def check_schema(spark, published: T.StructType, new: T.StructType, dataset: str
     """
     return spark.createDataFrame(type_changes(published, new, dataset),
                                  "dataset string, column string, published_type string, new_type string")
+
+
+def feed_gate(df: DataFrame, feed: str, required: Sequence[str]) -> list[str]:
+    """Every enforced feed check in one pass over the data.
+
+    Returns the names of the failed checks: ``not_null:<col>`` for each required
+    column holding a NULL, ``id_unique`` for repeated ids, and the feed-contract rules
+    (schema rules are decided without reading any row). The per-id counts are
+    pre-aggregated map-side, then folded into one row.
+    """
+    violated, row_rules = feed_rules(df)
+    failed = list(violated)
+    per_id = df.groupBy("id" if "id" in df.columns else F.lit(None).alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required])
+    summary = per_id.agg(
+        F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)).alias("dups"),
+        F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).alias("null_ids"),
+        *[F.sum(f"null_{c}").alias(f"null_{c}") for c in required]).first()
+    for c in required:
+        if (summary[f"null_{c}"] or 0) > 0:
+            failed.append(f"not_null:{c}")
+    if "id_unique" in row_rules and (summary["dups"] or 0) > 0:
+        failed.append("id_unique")
+    if "id_not_null" in row_rules and (summary["null_ids"] or 0) > 0:
+        failed.append("id_not_null")
+    return failed

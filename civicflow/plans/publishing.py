@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators.quality import check_feed, check_not_null, check_unique
+from civicflow.operators.quality import check_feed, check_not_null, check_unique, feed_gate
 from civicflow.plans import disclosures, jobs, restaurants, waitlists
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
@@ -24,13 +24,13 @@ OPEN_RESTAURANTS = "open_restaurants"
 
 
 def enforce_feed_checks(mart: DataFrame, feed: str, required: list[str]) -> None:
-    """Stop a feed publish on NULLs in required columns, repeated ids or contract breaks."""
-    if not check_not_null(mart, required, feed).isEmpty():
-        raise CheckFailed(f"{feed}: NULL values in required columns")
-    if not check_unique(mart, "id", feed).isEmpty():
-        raise CheckFailed(f"{feed}: repeated id values")
-    if not check_feed(mart, feed).isEmpty():
-        raise CheckFailed(f"{feed}: feed contract violated")
+    """Stop a feed publish on NULLs in required columns, repeated ids or contract breaks.
+
+    All checks share one pass over the written mart.
+    """
+    failed = feed_gate(mart, feed, required)
+    if failed:
+        raise CheckFailed(f"{feed}: failed checks {', '.join(failed)}")
 
 
 def publish_open_restaurants(spark: SparkSession, registry: DataFrame, inspections: DataFrame,

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from civicflow.functions import (address_key, attribute, date_prefix, label_code, lenient_double,
                                  lenient_int, name_key, point_lng_lat, recover_field, school_name_key,
                                  to_utc_naive)
-from civicflow.operators.filters import (active_in_category, flag_and_status, require_non_blank,
-                                         within_lookback)
+from civicflow.operators.filters import (active_in_category, flag_and_status, lookback_start,
+                                         require_non_blank, text_date_window, within_lookback)
 from civicflow.operators.joins import apply_aliases
 from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES, RunParams
 
@@ -31,7 +31,8 @@ def stage_businesses(raw: DataFrame, run_date: date = DEFAULT.run_date,
     """Recent, still-active food-business locations with opening date and coordinates."""
     opened = date_prefix(F.col("dba_start_date"))
     lng, lat = point_lng_lat(F.col("location"))
-    return (raw.filter(food_business_filter(raw, p) & within_lookback(opened, run_date, months))
+    window = text_date_window(F.col("dba_start_date"), lookback_start(run_date, months), run_date)
+    return (raw.filter(window & food_business_filter(raw, p) & within_lookback(opened, run_date, months))
             .select("uniqueid", "dba_name", "full_business_address", "city", "business_zip",
                     F.col("neighborhoods_analysis_boundaries").alias("neighborhood"),
                     opened.alias("opened_date"), lng.alias("lng"), lat.alias("lat")))
@@ -41,7 +42,8 @@ def stage_inspections(raw: DataFrame, run_date: date = DEFAULT.run_date,
                       months: int = DEFAULT.inspection_lookback_months) -> DataFrame:
     """Named inspections dated inside the lookback (future-dated junk dropped)."""
     inspected = date_prefix(F.col("inspection_date"))
-    return (raw.filter(F.col("dba").isNotNull() & within_lookback(inspected, run_date, months))
+    window = text_date_window(F.col("inspection_date"), lookback_start(run_date, months), run_date)
+    return (raw.filter(F.col("dba").isNotNull() & window & within_lookback(inspected, run_date, months))
             .select(F.col("dba").alias("business_name"),
                     F.col("street_address_clean").alias("business_address"),
                     inspected.alias("inspection_date")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions import address_key, date_prefix, name_key
-from civicflow.operators.filters import within_last_days, within_lookback
+from civicflow.operators.filters import lookback_start, text_date_window, within_last_days, within_lookback
 from civicflow.operators.joins import link_records
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.restaurants import OPEN_RESTAURANTS_FEED_SQL, located_businesses
@@ -25,7 +25,9 @@ def keyed_inspections(stream: DataFrame, p: RunParams = DEFAULT) -> DataFrame:
     replayed row is counted once however late it arrives.
     """
     inspected = date_prefix(F.col("inspection_date"))
-    return (stream.filter(F.col("dba").isNotNull()
+    window = text_date_window(F.col("inspection_date"),
+                              lookback_start(p.run_date, p.inspection_lookback_months), p.run_date)
+    return (stream.filter(F.col("dba").isNotNull() & window
                           & within_lookback(inspected, p.run_date, p.inspection_lookback_months))
             .select("inspection_id", name_key(F.col("dba")).alias("name_key"),
                     address_key(F.col("street_address_clean")).alias("addr_key"),
