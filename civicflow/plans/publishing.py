@@ -54,7 +54,7 @@ def open_restaurants_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def json_feed_export(spark: SparkSession, tables: str) -> DataFrame:
     """The openings mart written as one JSON array file and parsed back with its types."""
-    mart = restaurants.open_restaurants_mart(spark, tables)
+    mart = materialize(restaurants.open_restaurants_mart(spark, tables), fresh_dir(spark, "open-restaurants-mart"))
     root = fresh_dir(spark, "publish")
     publish_feed(mart, root, OPEN_RESTAURANTS)
     return read_feed(spark, root, OPEN_RESTAURANTS, mart.schema)

@@ -96,8 +96,14 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, latest.path(store.root, "csv"), latest.schema)
 
 
-def publish_feed(df: DataFrame, root: str, name: str) -> Published:
-    """Publish ``feeds/<name>.json``, one JSON array with explicit nulls, in a new version."""
+def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int = 2_000_000) -> Published:
+    """Publish ``feeds/<name>.json``, one JSON array with explicit nulls, in a new version.
+
+    A feed is one file, written by one task. Feeds are bounded by construction (recent
+    openings, one week's waitlists), and the size is checked: beyond
+    ``max_single_file_rows`` rows every partition writes its own valid array file
+    instead. Pass a materialised DataFrame: it is counted before it is written.
+    """
     store = feed_store(df.sparkSession, root, name)
     latest = store.latest()
     if latest is not None:
@@ -107,7 +113,9 @@ def publish_feed(df: DataFrame, root: str, name: str) -> Published:
     version = store.next_version()
     data_dir = store.new_data_dir(version)
     rel = f"{data_dir}/feeds/{name}.json"
-    rows = write_json_array(df, store.data_path(data_dir, f"feeds/{name}.json"))
+    n = df.count()
+    rows = write_json_array(df, store.data_path(data_dir, f"feeds/{name}.json"),
+                            single_file=n <= max_single_file_rows, rows=n)
     commit = store.commit(version, name, df.schema, {"feed": rel}, rows)
     return Published(commit, rows)
 

@@ -49,28 +49,42 @@ def json_objects(df: DataFrame, keep_nulls: bool = True) -> DataFrame:
                                          {"ignoreNullFields": "false" if keep_nulls else "true"}).alias("value"))
 
 
-def write_json_objects(objs: DataFrame, path: str, single_file: bool = True) -> int:
+def write_json_objects(objs: DataFrame, path: str, single_file: bool = True, rows: int | None = None) -> int:
     """Write serialised objects (column ``value``) as top-level JSON arrays.
 
-    With ``single_file`` one task writes the one array file (only the serialised text
-    is shuffled to it); otherwise every partition writes its own valid array. Zero
-    rows give the text ``[]``. Returns the row count, observed during the write.
+    With ``single_file`` one task writes the one array file; only the serialised text
+    is shuffled to it, and the brackets and commas are placed on the JVM from each
+    row's position in that partition, so no Python runs. ``rows`` (the row count, if
+    the caller knows it) saves a count. Otherwise every partition writes its own valid
+    array. Zero rows give the text ``[]``. Returns the row count observed while writing.
     """
+    spark = objs.sparkSession
+    if not single_file:
+        counted, obs = with_row_count(objs.select("value"))
+        counted.mapInPandas(_array_lines, "value string").write.mode("errorifexists").text(path)
+        return int(obs.get["rows"])
+    n = objs.count() if rows is None else rows
+    if n == 0:
+        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+        return 0
     counted, obs = with_row_count(objs.select("value"))
-    if single_file:
-        counted = counted.repartition(1)
-    lines = counted.mapInPandas(_array_lines, "value string")
-    lines.write.mode("errorifexists").text(path)
-    return int(obs.get["rows"])
+    single = counted.repartition(1).withColumn("__i", F.monotonically_increasing_id())
+    line = F.concat(F.when(F.col("__i") == 0, F.lit("[")).otherwise(F.lit(",")), F.col("value"),
+                    F.when(F.col("__i") == n - 1, F.lit("]")).otherwise(F.lit("")))
+    single.select(line.alias("value")).write.mode("errorifexists").text(path)
+    written = int(obs.get["rows"])
+    if written != n:
+        raise RuntimeError(f"input changed while writing {path}: counted {n}, wrote {written} rows")
+    return written
 
 
-def write_json_array(df: DataFrame, path: str, single_file: bool = True) -> int:
+def write_json_array(df: DataFrame, path: str, single_file: bool = True, rows: int | None = None) -> int:
     """Write rows as top-level JSON arrays with explicit nulls; returns the row count.
 
     Dates are written as ``YYYY-MM-DD`` and times as ``YYYY-MM-DD HH:MM:SS`` with a
     fraction only when non-zero.
     """
-    return write_json_objects(json_objects(df), path, single_file)
+    return write_json_objects(json_objects(df), path, single_file, rows)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
