@@ -92,3 +92,16 @@ def naive_timestamp(col: Column) -> Column:
 def ntz_literal(text: str) -> Column:
     """A ``timestamp_ntz`` constant from ``'YYYY-MM-DD HH:MM:SS'`` text."""
     return F.lit(text).cast("timestamp_ntz")
+
+
+def lenient_cast(col: Column, dtype: str) -> Column:
+    """Cast text leniently: bad input becomes NULL and the row stays.
+
+    ``int`` rounds decimal text half away from zero, ``double`` accepts decimal text
+    only, ``date`` takes the calendar date of a leading ``YYYY-MM-DD``, and
+    ``timestamp`` reads a time without zone (any offset dropped).
+    """
+    casts = {"int": lenient_int, "double": lenient_double, "date": date_prefix, "timestamp": naive_timestamp}
+    if dtype not in casts:
+        raise ValueError(f"no lenient cast to {dtype}")
+    return casts[dtype](col)

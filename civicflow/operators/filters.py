@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 from civicflow.functions.text import is_blank
 
 
+def conform(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Project and rename: keep only the mapped source columns, under their new names.
+
+    ``mapping`` is ``{source: target}`` in output order; anything not listed (such as
+    a wide raw column) is dropped before it is ever read.
+    """
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
 def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows where every listed column is non-NULL (NaN counts as a value)."""
     cond = F.lit(True)

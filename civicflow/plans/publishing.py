@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators.quality import check_feed, check_not_null, check_unique, feed_gate
 from civicflow.plans import disclosures, jobs, restaurants, waitlists
+from civicflow.plans import sql_parts as q
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
 from civicflow.session import fresh_dir, read_table
@@ -171,3 +172,37 @@ def disclosure_landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 DISCLOSURE_LANDING_SQL = "select * from disclosure_items"
+
+
+NOT_NULL_CHECK_SQL = f"""
+select * from (
+  select 'stage_businesses' as relation, 'uniqueid' as "column", count(*) filter (where uniqueid is null) as null_rows
+  from ({restaurants.STAGE_BUSINESSES_SQL}) b
+  union all select 'stage_inspections', 'business_name', count(*) filter (where business_name is null)
+  from ({restaurants.STAGE_INSPECTIONS_SQL}) i
+  union all select 'open_restaurants', 'id', count(*) filter (where id is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
+  union all select 'open_restaurants', 'name', count(*) filter (where name is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
+  union all select 'open_restaurants', 'lat', count(*) filter (where lat is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
+  union all select 'open_restaurants', 'lng', count(*) filter (where lng is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
+  union all select 'business_locations', 'dba_name', count(*) filter (where dba_name is null) from business_locations
+  union all select 'restaurant_inspections', 'dba', count(*) filter (where dba is null) from restaurant_inspections
+) t where null_rows > 0
+"""
+
+UNIQUENESS_CHECK_SQL = f"""
+select 'open_restaurants' as relation, id as key_value, count(*) as "rows"
+from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o where id is not null group by id having count(*) > 1
+union all
+select 'disclosure_holdings', transaction_id, count(*) from ({disclosures.DISCLOSURE_HOLDINGS_DATASET_SQL}) h
+where transaction_id is not null group by transaction_id having count(*) > 1
+union all
+select 'city_jobs', id, count(*) from ({jobs.CITY_JOBS_DATASET_SQL}) j where id is not null group by id having count(*) > 1
+"""
+
+REFRESH_ROW_COUNTS_SQL = f"""
+select 'open_restaurants' as mart, 'feed' as target, count(*) as "rows" from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
+union all select 'school_waitlists', 'dataset', count(*) from ({waitlists.SCHOOL_WAITLISTS_PUBLISH_SQL}) w
+union all select 'school_waitlists', 'feed', count(*) from ({waitlists.SCHOOL_WAITLISTS_PUBLISH_SQL}) w
+union all select 'disclosure_holdings', 'dataset', count(*) from ({disclosures.DISCLOSURE_HOLDINGS_DATASET_SQL}) h
+union all select 'city_jobs', 'dataset', count(*) from ({jobs.CITY_JOBS_DATASET_SQL}) j
+"""

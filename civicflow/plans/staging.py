@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import (address_key, attribute, date_prefix, label_code, lenient_double,
                                  lenient_int, name_key, point_lng_lat, recover_field, school_name_key,
                                  to_utc_naive)
-from civicflow.operators.filters import (active_in_category, flag_and_status, lookback_start,
+from civicflow.operators.filters import (active_in_category, conform, flag_and_status, lookback_start,
                                          require_non_blank, text_date_window, within_lookback)
 from civicflow.operators.joins import apply_aliases
 from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES, RunParams
@@ -92,15 +92,18 @@ def stage_prior_waitlist(feed: DataFrame) -> DataFrame:
         to_utc_naive(F.col("data_as_of").cast("string"), strict=False).alias("prior_data_as_of"))
 
 
+# Published names of the fetched disclosure item fields, in published order.
+DISCLOSURE_NAMES = {
+    "id": "transaction_id", "filingId": "filing_id", "filerName": "filer_name",
+    "departmentName": "department", "positionName": "position", "templateName": "schedule_code",
+    "year": "year", "filingDate": "filing_date", "periodStart": "period_start", "periodEnd": "period_end",
+    "isArchived": "is_archived", "isSuperceded": "is_superseded",
+}
+
+
 def conform_disclosures(raw: DataFrame) -> DataFrame:
     """Fetched disclosure items under published names, times still text, content dropped."""
-    return raw.select(
-        F.col("id").alias("transaction_id"), F.col("filingId").alias("filing_id"),
-        F.col("filerName").alias("filer_name"), F.col("departmentName").alias("department"),
-        F.col("positionName").alias("position"), F.col("templateName").alias("schedule_code"),
-        "year", F.col("filingDate").alias("filing_date"), F.col("periodStart").alias("period_start"),
-        F.col("periodEnd").alias("period_end"), F.col("isArchived").alias("is_archived"),
-        F.col("isSuperceded").alias("is_superseded"))
+    return conform(raw, DISCLOSURE_NAMES)
 
 
 def stage_disclosures(raw: DataFrame) -> DataFrame:

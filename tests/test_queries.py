@@ -72,6 +72,10 @@ PAIRS = [
     (jobs.run_stamp, jobs.RUN_STAMP_SQL),
     (jobs.postings_by_department, jobs.POSTINGS_BY_DEPARTMENT_SQL),
     (publishing.feed_contract_check, publishing.FEED_CONTRACT_CHECK_SQL),
+    (publishing.not_null_check, publishing.NOT_NULL_CHECK_SQL),
+    (publishing.uniqueness_check, publishing.UNIQUENESS_CHECK_SQL),
+    (publishing.refresh_row_counts, publishing.REFRESH_ROW_COUNTS_SQL),
+    (waitlists.school_waitlists_rerun, waitlists.SCHOOL_WAITLISTS_RERUN_SQL),
     (stream_jobs.stream_job_postings, stream_jobs.STREAM_JOB_POSTINGS_SQL),
     (stream_disclosures.stream_disclosure_dedupe, stream_disclosures.STREAM_DISCLOSURE_DEDUPE_SQL),
     (stream_inspections.stream_first_inspections, stream_inspections.STREAM_FIRST_INSPECTIONS_SQL),
@@ -80,7 +84,8 @@ PAIRS = [
 
 # The odd tables hold prior-feed keys with conflicting measures; these jobs must fail there.
 FAILS_ON_CONFLICTING_PRIOR = {waitlists.waitlist_snapshot_delta, waitlists.school_waitlists_mart,
-                              waitlists.school_waitlists_publish}
+                              waitlists.school_waitlists_publish, waitlists.school_waitlists_rerun,
+                              publishing.refresh_row_counts}
 
 
 @pytest.fixture(scope="module")
