@@ -27,6 +27,8 @@ PAIRS = [
     (restaurants.openings_by_neighborhood, restaurants.OPENINGS_BY_NEIGHBORHOOD_SQL),
     (restaurants.address_key_collisions, restaurants.ADDRESS_KEY_COLLISIONS_SQL),
     (restaurants.unlinked_inspection_keys, restaurants.UNLINKED_INSPECTION_KEYS_SQL),
+    (restaurants.first_inspection_types, restaurants.FIRST_INSPECTION_TYPES_SQL),
+    (waitlists.waitlist_offer_rates, waitlists.WAITLIST_OFFER_RATES_SQL),
     (publishing.open_restaurants_feed, restaurants.OPEN_RESTAURANTS_FEED_SQL),
     (publishing.json_feed_export, restaurants.OPEN_RESTAURANTS_FEED_SQL),
     (waitlists.public_active_schools, waitlists.PUBLIC_ACTIVE_SCHOOLS_SQL),
