@@ -89,11 +89,6 @@ def naive_timestamp(col: Column) -> Column:
     return col.try_cast("timestamp_ntz")
 
 
-def ntz_literal(text: str) -> Column:
-    """A ``timestamp_ntz`` constant from ``'YYYY-MM-DD HH:MM:SS'`` text."""
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def lenient_cast(col: Column, dtype: str) -> Column:
     """Cast text leniently: bad input becomes NULL and the row stays.
 
