@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -31,5 +32,5 @@ def with_row_count(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observ
 
     Read ``observation.get[name]`` after the action; no second pass over the data.
     """
-    obs = Observation(f"count-{name}-{id(df)}")
+    obs = Observation(f"count-{name}-{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias(name)), obs
