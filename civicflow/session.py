@@ -55,6 +55,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def promote_single_file(spark: SparkSession, written_dir: str, final_path: str) -> None:
+    """Move the one data file Spark wrote into ``written_dir`` to ``final_path``, then
+    remove ``written_dir`` (a folder this run created for the write)."""
+    fs, folder = _fs(spark, written_dir)
+    parts = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one data file in {written_dir}, found {len(parts)}")
+    _, target = _fs(spark, final_path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(parts[0], target):
+        raise RuntimeError(f"could not move {parts[0]} to {final_path}")
+    fs.delete(folder, True)
+
+
 def ship_by_value(module) -> None:
     """Send a module's functions to Python workers by value, so executors run them
     without having this package installed."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from civicflow.operators.quality import type_changes
+from civicflow.session import promote_single_file
 from civicflow.sinks.versions import Commit, VersionedStore, empty_frame
 from civicflow.sinks.writers import read_csv, read_json_array, write_csv, write_json_array
 
@@ -114,8 +115,12 @@ def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int
     data_dir = store.new_data_dir(version)
     rel = f"{data_dir}/feeds/{name}.json"
     n = df.count()
-    rows = write_json_array(df, store.data_path(data_dir, f"feeds/{name}.json"),
-                            single_file=n <= max_single_file_rows, rows=n)
+    if n <= max_single_file_rows:
+        scratch = store.data_path(data_dir, f"_writing_{name}")
+        rows = write_json_array(df, scratch, single_file=True, rows=n)
+        promote_single_file(df.sparkSession, scratch, store.data_path(data_dir, f"feeds/{name}.json"))
+    else:
+        rows = write_json_array(df, store.data_path(data_dir, f"feeds/{name}.json"), single_file=False, rows=n)
     commit = store.commit(version, name, df.schema, {"feed": rel}, rows)
     return Published(commit, rows)
 

@@ -119,3 +119,16 @@ def test_replace_table_from_a_query_reading_it(spark, scratch):
     assert read_table_version(spark, scratch, "t").count() == 3
     replace_table(read_table_version(spark, scratch, "t"), scratch, "t")
     assert read_table_version(spark, scratch, "t").count() == 3
+
+
+def test_published_feed_is_one_named_file(spark, scratch):
+    from civicflow.sinks.publish import feed_store
+
+    publish_feed(frame(spark), scratch, "demo_feed")
+    store = feed_store(spark, scratch, "demo_feed")
+    path = store.latest().path(store.root, "feed")
+    assert path.endswith("/feeds/demo_feed.json") and os.path.isfile(path)
+    assert len(json.loads(open(path).read())) == len(ROWS)
+    assert not [p for p in os.listdir(os.path.dirname(os.path.dirname(path))) if p.startswith("_writing")]
+    publish_feed(frame(spark).limit(0), scratch, "demo_feed")
+    assert open(store.latest().path(store.root, "feed")).read().strip() == "[]"
