@@ -104,42 +104,56 @@ select * from (values ('school_waitlists', 'id_present'), ('school_waitlists', '
 """
 
 
-def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunParams = DEFAULT) -> DataFrame:
+def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunParams = DEFAULT,
+                   concurrency: int = 4) -> DataFrame:
     """Build and publish all four marts with one shared ``as_of``.
 
-    Returns one row per export (mart, target, rows), the row count observed while
-    writing. A mart whose enforced checks fail is not published and has no row.
+    The marts are independent, so they are built and published concurrently (Spark
+    runs jobs submitted from several threads side by side). Returns one row per export
+    (mart, target, rows), the row count observed while writing. A mart whose enforced
+    checks fail is not published and has no row; the others still publish.
     """
-    rows: list[tuple[str, str, int]] = []
+    from concurrent.futures import ThreadPoolExecutor
+
+    from civicflow.plans.staging import stage_prior_waitlist
+
     t = {n: read_table(spark, tables, n) for n in [
         "business_locations", "restaurant_inspections", "waitlist_sheet", "school_aliases",
         "school_directory", "prior_waitlist_feed", "disclosure_items", "job_postings"]}
-    try:
-        pub = publish_open_restaurants(spark, t["business_locations"], t["restaurant_inspections"],
-                                       publish_root, p)
-        rows.append((OPEN_RESTAURANTS, "feed", pub.rows))
-    except CheckFailed:
-        pass
-
-    prior = read_prior_snapshot(spark, publish_root, waitlists.FEED_NAME)
-    if prior.isEmpty():
-        from civicflow.plans.staging import stage_prior_waitlist
-
-        prior = stage_prior_waitlist(t["prior_waitlist_feed"])
-    wl = materialize(waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"], t["school_directory"],
-                                                prior, p.as_of), fresh_dir(spark, "school-waitlists-mart"))
-    rows.append(("school_waitlists", "dataset", publish_dataset(wl, publish_root, "school_waitlists").rows))
-    rows.append(("school_waitlists", "feed", publish_feed(wl, publish_root, "school_waitlists").rows))
-
-    dh = materialize(disclosures.disclosure_holdings(t["disclosure_items"], p.as_of),
-                     fresh_dir(spark, "disclosure-holdings-mart"))
-    check_unique(dh, "transaction_id", "disclosure_holdings")
-    rows.append(("disclosure_holdings", "dataset",
-                 publish_dataset(dh, publish_root, "disclosure_holdings", "transaction_id").rows))
-
-    cj = materialize(jobs.city_jobs(t["job_postings"], p), fresh_dir(spark, "city-jobs-mart"))
-    check_unique(cj, "id", "city_jobs")
-    rows.append(("city_jobs", "dataset", publish_dataset(cj, publish_root, "city_jobs", "id").rows))
+
+    def openings() -> list[tuple[str, str, int]]:
+        try:
+            pub = publish_open_restaurants(spark, t["business_locations"], t["restaurant_inspections"],
+                                           publish_root, p)
+        except CheckFailed:
+            return []
+        return [(OPEN_RESTAURANTS, "feed", pub.rows)]
+
+    def school_waitlists() -> list[tuple[str, str, int]]:
+        prior = read_prior_snapshot(spark, publish_root, waitlists.FEED_NAME)
+        if prior.isEmpty():
+            prior = stage_prior_waitlist(t["prior_waitlist_feed"])
+        mart = materialize(waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"],
+                                                      t["school_directory"], prior, p.as_of),
+                           fresh_dir(spark, "school-waitlists-mart"))
+        return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists").rows),
+                ("school_waitlists", "feed", publish_feed(mart, publish_root, "school_waitlists").rows)]
+
+    def holdings() -> list[tuple[str, str, int]]:
+        mart = materialize(disclosures.disclosure_holdings(t["disclosure_items"], p.as_of),
+                           fresh_dir(spark, "disclosure-holdings-mart"))
+        check_unique(mart, "transaction_id", "disclosure_holdings")
+        return [("disclosure_holdings", "dataset",
+                 publish_dataset(mart, publish_root, "disclosure_holdings", "transaction_id").rows)]
+
+    def city_jobs() -> list[tuple[str, str, int]]:
+        mart = materialize(jobs.city_jobs(t["job_postings"], p), fresh_dir(spark, "city-jobs-mart"))
+        check_unique(mart, "id", "city_jobs")
+        return [("city_jobs", "dataset", publish_dataset(mart, publish_root, "city_jobs", "id").rows)]
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        futures = [pool.submit(f) for f in (openings, school_waitlists, holdings, city_jobs)]
+        rows = [row for f in futures for row in f.result()]
     return spark.createDataFrame(rows, "mart string, target string, rows bigint")
 
 
