@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators.quality import check_feed, check_not_null, check_unique, feed_gate
 from civicflow.plans import disclosures, jobs, restaurants, waitlists
-from civicflow.plans import sql_parts as q
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import (CheckFailed, Published, publish_dataset, publish_feed, read_feed,
-                                     read_table_version, replace_table)
+                                     read_table_version, repeated_keys, replace_table)
 from civicflow.sinks.writers import materialize
 from civicflow.sources.files import read_prior_snapshot
 
@@ -136,20 +135,22 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
         mart = materialize(waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"],
                                                       t["school_directory"], prior, p.as_of),
                            fresh_dir(spark, "school-waitlists-mart"))
+        violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, "school_waitlists").collect()]}
         return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists").rows),
-                ("school_waitlists", "feed", publish_feed(mart, publish_root, "school_waitlists").rows)]
+                ("school_waitlists", "feed",
+                 publish_feed(mart, publish_root, "school_waitlists", checks=violations).rows)]
 
     def holdings() -> list[tuple[str, str, int]]:
         mart = materialize(disclosures.disclosure_holdings(t["disclosure_items"], p.as_of),
                            fresh_dir(spark, "disclosure-holdings-mart"))
-        check_unique(mart, "transaction_id", "disclosure_holdings")
         return [("disclosure_holdings", "dataset",
-                 publish_dataset(mart, publish_root, "disclosure_holdings", "transaction_id").rows)]
+                 publish_dataset(mart, publish_root, "disclosure_holdings", "transaction_id",
+                                 checks=repeated_keys(mart, "transaction_id")).rows)]
 
     def city_jobs() -> list[tuple[str, str, int]]:
         mart = materialize(jobs.city_jobs(t["job_postings"], p), fresh_dir(spark, "city-jobs-mart"))
-        check_unique(mart, "id", "city_jobs")
-        return [("city_jobs", "dataset", publish_dataset(mart, publish_root, "city_jobs", "id").rows)]
+        return [("city_jobs", "dataset",
+                 publish_dataset(mart, publish_root, "city_jobs", "id", checks=repeated_keys(mart, "id")).rows)]
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         futures = [pool.submit(f) for f in (openings, school_waitlists, holdings, city_jobs)]

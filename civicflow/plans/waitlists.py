@@ -72,10 +72,11 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
         prior = stage_prior_waitlist(bootstrap_prior)
     mart = materialize(school_waitlists(sheet, aliases, directory, prior, as_of),
                        fresh_dir(spark, "school-waitlists-mart"))
-    # The feed has no id or name column; the contract check is reported, not enforced.
-    check_feed(mart, FEED_NAME)
+    # The feed has no id or name column, so its feed-contract violations are recorded
+    # with the version rather than enforced.
+    violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, FEED_NAME).collect()]}
     publish_dataset(mart, publish_root, FEED_NAME)
-    publish_feed(mart, publish_root, FEED_NAME)
+    publish_feed(mart, publish_root, FEED_NAME, checks=violations)
     return read_feed(spark, publish_root, FEED_NAME, SCHOOL_WAITLISTS_SCHEMA)
 
 

@@ -51,11 +51,13 @@ def feed_store(spark: SparkSession, root: str, name: str) -> VersionedStore:
     return VersionedStore(spark, f"{root.rstrip('/')}/feeds/{name}")
 
 
-def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None = None) -> Published:
+def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None = None,
+                    checks: dict | None = None) -> Published:
     """Create the dataset on first publish, else replace all of its rows.
 
     Raises :class:`SchemaChangeError` (writing nothing) when a column already
     published would change type. The row count is observed during the write.
+    ``checks`` (results of data-quality checks) are recorded in the version's commit.
     """
     store = dataset_store(df.sparkSession, root, name)
     latest = store.latest()
@@ -68,10 +70,18 @@ def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None
     version = store.next_version()
     data_dir = store.new_data_dir(version)
     rows = write_csv(df, store.data_path(data_dir, "data.csv"))
-    commit = store.commit(version, name, df.schema, {"csv": f"{data_dir}/data.csv"}, rows, title, key)
+    commit = store.commit(version, name, df.schema, {"csv": f"{data_dir}/data.csv"}, rows, title, key, checks)
     return Published(commit, rows)
 
 
+def repeated_keys(df: DataFrame, key: str) -> dict:
+    """Run the uniqueness check on ``key`` and summarise it for a commit record."""
+    from civicflow.operators.quality import check_unique
+
+    summary = check_unique(df, key, "").agg({"rows": "count"}).first()[0]
+    return {f"repeated {key} values": int(summary or 0)}
+
+
 def publish_or_report(df: DataFrame, root: str, name: str, primary_key: str | None = None) -> DataFrame:
     """Publish a refresh, or report why it was refused.
 
@@ -97,7 +107,8 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, latest.path(store.root, "csv"), latest.schema)
 
 
-def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int = 2_000_000) -> Published:
+def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int = 2_000_000,
+                 checks: dict | None = None) -> Published:
     """Publish ``feeds/<name>.json``, one JSON array with explicit nulls, in a new version.
 
     A feed is one file, written by one task. Feeds are bounded by construction (recent
@@ -121,7 +132,7 @@ def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int
         promote_single_file(df.sparkSession, scratch, store.data_path(data_dir, f"feeds/{name}.json"))
     else:
         rows = write_json_array(df, store.data_path(data_dir, f"feeds/{name}.json"), single_file=False, rows=n)
-    commit = store.commit(version, name, df.schema, {"feed": rel}, rows)
+    commit = store.commit(version, name, df.schema, {"feed": rel}, rows, checks=checks)
     return Published(commit, rows)
 
 

@@ -28,6 +28,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("schema", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("files", T.StringType()),
+    T.StructField("checks", T.StringType()),
 ])
 
 
@@ -40,6 +41,7 @@ class Commit:
     schema: T.StructType
     rows: int | None
     files: dict
+    checks: dict | None = None
 
     def path(self, root: str, what: str) -> str:
         return os.path.join(root, self.files[what])
@@ -68,7 +70,8 @@ class VersionedStore:
         except AnalysisException:
             return []
         out = [Commit(r.version, r.name, r.title, r.primary_key, T.StructType.fromJson(json.loads(r.schema)),
-                      r.rows, json.loads(r.files)) for r in rows if r.version is not None]
+                      r.rows, json.loads(r.files), json.loads(r.checks) if r.checks else None)
+               for r in rows if r.version is not None]
         return sorted(out, key=lambda c: c.version)
 
     def latest(self) -> Commit | None:
@@ -88,16 +91,17 @@ class VersionedStore:
         return f"{self.root}/{data_dir}/{what}"
 
     def commit(self, version: int, name: str, schema: T.StructType, files: dict, rows: int | None = None,
-               title: str | None = None, primary_key: str | None = None) -> Commit:
+               title: str | None = None, primary_key: str | None = None, checks: dict | None = None) -> Commit:
         """Write the commit record of a version whose data is already fully written.
 
         ``files`` maps names to paths relative to the store root. Two writers racing
         for one version number cannot both commit: the second record write fails.
         """
-        record = [(version, name, title, primary_key, schema.json(), rows, json.dumps(files))]
+        record = [(version, name, title, primary_key, schema.json(), rows, json.dumps(files),
+                   json.dumps(checks) if checks is not None else None)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.commits_root}/{version_dir(version)}"))
-        return Commit(version, name, title, primary_key, schema, rows, files)
+        return Commit(version, name, title, primary_key, schema, rows, files, checks)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -132,3 +132,13 @@ def test_published_feed_is_one_named_file(spark, scratch):
     assert not [p for p in os.listdir(os.path.dirname(os.path.dirname(path))) if p.startswith("_writing")]
     publish_feed(frame(spark).limit(0), scratch, "demo_feed")
     assert open(store.latest().path(store.root, "feed")).read().strip() == "[]"
+
+
+def test_commit_records_check_results(spark, scratch):
+    from civicflow.sinks.publish import repeated_keys
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "id string")
+    checks = repeated_keys(df, "id")
+    assert checks == {"repeated id values": 1}
+    publish_dataset(df, scratch, "checked", primary_key="id", checks=checks)
+    assert dataset_store(spark, scratch, "checked").latest().checks == checks
