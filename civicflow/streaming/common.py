@@ -34,8 +34,10 @@ def batch_merger(root: str, name: str,
 
     Batch ``b`` produces table version ``b + 1`` from the last committed version and
     the batch rows. A batch replayed after a restart finds its version committed and
-    does nothing, so no row is counted twice; a batch that died before its commit is
-    redone from the same previous version. ``after`` runs on the new version.
+    does not fold it again, so no row is counted twice; a batch that died before its
+    commit is redone from the same previous version. ``after`` then runs on the table
+    for that version every time, replays included, and must itself skip work it has
+    already committed (see :func:`versioned_step`).
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -43,15 +45,27 @@ def batch_merger(root: str, name: str,
         store = table_store(spark, root, name)
         latest = store.latest()
         version = batch_id + 1
-        if latest is not None and latest.version >= version:
-            return
-        previous = read_table_version(spark, root, name) if latest is not None else None
-        replace_table(merge(previous, batch), root, name, version=version)
+        if latest is None or latest.version < version:
+            previous = read_table_version(spark, root, name) if latest is not None else None
+            replace_table(merge(previous, batch), root, name, version=version)
         if after is not None:
             after(version, read_table_version(spark, root, name))
 
     return apply
 
 
+def versioned_step(root: str, name: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[int, DataFrame], None]:
+    """An ``after`` step that writes ``build(table)`` as version ``version`` of table
+    ``name``, unless that version (or a later one) is already committed."""
+
+    def step(version: int, table: DataFrame) -> None:
+        latest = table_store(table.sparkSession, root, name).latest()
+        if latest is not None and latest.version >= version:
+            return
+        replace_table(build(table), root, name, version=version)
+
+    return step
+
+
 def checkpoint_of(work_root: str, job: str) -> str:
     return os.path.join(work_root, "checkpoints", job)

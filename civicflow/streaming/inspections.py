@@ -12,8 +12,8 @@ from civicflow.operators.joins import link_records
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.restaurants import OPEN_RESTAURANTS_FEED_SQL, located_businesses
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import read_table_version, replace_table
-from civicflow.streaming.common import batch_merger, checkpoint_of, run_available, table_stream
+from civicflow.sinks.publish import read_table_version
+from civicflow.streaming.common import batch_merger, checkpoint_of, run_available, table_stream, versioned_step
 
 KEYS = ["name_key", "addr_key"]
 
@@ -61,9 +61,7 @@ def start_first_inspections(stream: DataFrame, work_root: str, registry: DataFra
     after every batch. Tables live under ``work_root``; so does the checkpoint."""
     after = None
     if registry is not None:
-        def after(version: int, first: DataFrame) -> None:
-            replace_table(openings_from(first, registry, p), work_root, "open_restaurants", version=version)
-
+        after = versioned_step(work_root, "open_restaurants", lambda first: openings_from(first, registry, p))
     merger = batch_merger(work_root, "first_inspections", merge_first, after)
     return (keyed_inspections(stream, p).writeStream.foreachBatch(merger)
             .option("checkpointLocation", checkpoint_of(work_root, "first_inspections"))

@@ -95,3 +95,27 @@ def test_disclosure_stream_emits_each_distinct_row_once(spark, scratch):
     got = spark.read.parquet(f"{scratch}/work/disclosures")
     assert got.count() == 2
     assert got.filter(F.col("period_start") == F.lit("2025-01-01 07:00:00").cast("timestamp_ntz")).count() == 2
+
+
+def test_follow_up_step_catches_up_after_a_stop_between_commits(spark, scratch):
+    from civicflow.streaming.common import versioned_step
+
+    rows = spark.createDataFrame([("cafe", "1 a st", dt.date(2026, 8, 1))],
+                                 "name_key string, addr_key string, inspection_date date")
+    calls = []
+
+    def failing(version, table):
+        calls.append(version)
+        raise RuntimeError("stopped before the follow-up commit")
+
+    try:
+        batch_merger(scratch, "first", merge_first, failing)(rows, 0)
+    except RuntimeError:
+        pass
+    step = versioned_step(scratch, "doubled", lambda t: t.withColumn("inspections", F.col("inspections") * 2))
+    replay = batch_merger(scratch, "first", merge_first, step)
+    replay(rows, 0)
+    replay(rows, 0)
+    assert calls == [1]
+    assert [r["inspections"] for r in read_table_version(spark, scratch, "first").collect()] == [1]
+    assert [r["inspections"] for r in read_table_version(spark, scratch, "doubled").collect()] == [2]
