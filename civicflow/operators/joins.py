@@ -62,6 +62,17 @@ def unique_prior(prior: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checked.select(*keys, *[F.col("__lo")[c].alias(c) for c in rest])
 
 
+def conflicting_keys(prior: DataFrame, keys: Sequence[str]) -> int:
+    """Number of prior keys (no NULL part) whose rows disagree; 0 means the prior is usable."""
+    rest = [c for c in prior.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in rest])
+    present = prior
+    for k in keys:
+        present = present.filter(F.col(k).isNotNull())
+    spread = present.groupBy(*keys).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    return int(spread.agg(F.count_if(~F.col("lo").eqNullSafe(F.col("hi")))).first()[0] or 0)
+
+
 def snapshot_delta(current: DataFrame, prior: DataFrame, current_keys: Sequence[str],
                    prior_keys: Sequence[str], measures: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Left join current rows to the prior snapshot with plain equality and add changes.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicflow.operators.joins import conflicting_keys
 from civicflow.operators.quality import check_feed, check_not_null, check_unique, feed_gate
 from civicflow.plans import disclosures, jobs, restaurants, waitlists
 from civicflow.plans.params import DEFAULT, RunParams
@@ -110,7 +111,9 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
     The marts are independent, so they are built and published concurrently (Spark
     runs jobs submitted from several threads side by side). Returns one row per export
     (mart, target, rows), the row count observed while writing. A mart whose enforced
-    checks fail is not published and has no row; the others still publish.
+    checks fail (NULL or repeated ids in the openings feed, conflicting prior waitlist
+    rows) is not published and has no row; its last committed version stays readable
+    and the other marts still publish.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -132,6 +135,8 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
         prior = read_prior_snapshot(spark, publish_root, waitlists.FEED_NAME)
         if prior.isEmpty():
             prior = stage_prior_waitlist(t["prior_waitlist_feed"])
+        if conflicting_keys(prior, waitlists.PRIOR_KEYS):
+            return []
         mart = materialize(waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"],
                                                       t["school_directory"], prior, p.as_of),
                            fresh_dir(spark, "school-waitlists-mart"))

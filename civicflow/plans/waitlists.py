@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from civicflow.functions import lenient_int, recover_field, school_name_key
 from civicflow.functions.text import is_blank
 from civicflow.operators.filters import flag_and_status, require_non_blank
-from civicflow.operators.joins import apply_aliases, enrich_by_name, snapshot_delta, unique_prior
+from civicflow.operators.joins import apply_aliases, conflicting_keys, enrich_by_name, snapshot_delta, unique_prior
 from civicflow.operators.quality import check_feed
 from civicflow.plans import sql_parts as q
 from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES
 from civicflow.plans.staging import COUNT_COLUMNS, stage_prior_waitlist, stage_schools, stage_waitlist
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import publish_dataset, publish_feed, read_feed
+from civicflow.sinks.publish import CheckFailed, publish_dataset, publish_feed, read_feed
 from civicflow.sinks.writers import materialize
 from civicflow.sources.files import SCHOOL_WAITLISTS_SCHEMA, read_prior_snapshot
 
@@ -64,12 +64,17 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
     check it, and publish it as a CSV dataset and as the JSON feed the next run reads.
 
     ``bootstrap_prior`` is a feed published before this store existed; it is used only
-    while the store has no committed version. The mart is written once and both
-    exports read that copy. Returns the published rows, read back from the feed.
+    while the store has no committed version. A prior key with conflicting rows stops
+    the run with :class:`CheckFailed` before anything is written. The mart is written
+    once and both exports read that copy. Returns the published rows, read back from
+    the feed.
     """
     prior = read_prior_snapshot(spark, publish_root, FEED_NAME)
     if bootstrap_prior is not None and prior.isEmpty():
         prior = stage_prior_waitlist(bootstrap_prior)
+    conflicts = conflicting_keys(prior, PRIOR_KEYS)
+    if conflicts:
+        raise CheckFailed(f"prior snapshot has {conflicts} keys with conflicting rows; nothing was published")
     mart = materialize(school_waitlists(sheet, aliases, directory, prior, as_of),
                        fresh_dir(spark, "school-waitlists-mart"))
     # The feed has no id or name column, so its feed-contract violations are recorded

@@ -86,8 +86,10 @@ PAIRS = [
 
 # The odd tables hold prior-feed keys with conflicting measures; these jobs must fail there.
 FAILS_ON_CONFLICTING_PRIOR = {waitlists.waitlist_snapshot_delta, waitlists.school_waitlists_mart,
-                              waitlists.school_waitlists_publish, waitlists.school_waitlists_rerun,
-                              publishing.refresh_row_counts}
+                              waitlists.school_waitlists_publish, waitlists.school_waitlists_rerun}
+# There the weekly refresh stops only the waitlist publish; the other marts still publish.
+ODD_SQL = {publishing.refresh_row_counts:
+           f"select * from ({publishing.REFRESH_ROW_COUNTS_SQL}) r where mart <> 'school_waitlists'"}
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +109,7 @@ def test_matches_reference_sql_on_odd_rows(spark, con_by_scale, fn, sql):
         with pytest.raises(Exception, match="conflicting"):
             fn(spark, tables_dir("odd")).collect()
         return
-    ok, msg = rows_equal(fn(spark, tables_dir("odd")), con_by_scale["odd"], sql)
+    ok, msg = rows_equal(fn(spark, tables_dir("odd")), con_by_scale["odd"], ODD_SQL.get(fn, sql))
     assert ok, msg
 
 
