@@ -18,7 +18,7 @@ from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_i
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import (CheckFailed, Published, publish_dataset, publish_feed, read_feed,
                                      read_table_version, repeated_keys, replace_table)
-from civicflow.sinks.writers import materialize
+from civicflow.sinks.writers import written_once
 from civicflow.sources.files import read_prior_snapshot
 
 OPEN_RESTAURANTS = "open_restaurants"
@@ -37,10 +37,9 @@ def enforce_feed_checks(mart: DataFrame, feed: str, required: list[str]) -> None
 def publish_open_restaurants(spark: SparkSession, registry: DataFrame, inspections: DataFrame,
                              publish_root: str, p: RunParams = DEFAULT) -> Published:
     """Build the openings mart, enforce its checks and publish ``feeds/open_restaurants.json``."""
-    mart = materialize(restaurants.open_restaurants(registry, inspections, p),
-                       fresh_dir(spark, "open-restaurants-mart"))
-    enforce_feed_checks(mart, OPEN_RESTAURANTS, ["id", "name", "lat", "lng"])
-    return publish_feed(mart, publish_root, OPEN_RESTAURANTS)
+    with written_once(restaurants.open_restaurants(registry, inspections, p), "open-restaurants-mart") as mart:
+        enforce_feed_checks(mart, OPEN_RESTAURANTS, ["id", "name", "lat", "lng"])
+        return publish_feed(mart, publish_root, OPEN_RESTAURANTS)
 
 
 # ---------------------------------------------------------------- queries
@@ -55,10 +54,11 @@ def open_restaurants_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def json_feed_export(spark: SparkSession, tables: str) -> DataFrame:
     """The openings mart written as one JSON array file and parsed back with its types."""
-    mart = materialize(restaurants.open_restaurants_mart(spark, tables), fresh_dir(spark, "open-restaurants-mart"))
     root = fresh_dir(spark, "publish")
-    publish_feed(mart, root, OPEN_RESTAURANTS)
-    return read_feed(spark, root, OPEN_RESTAURANTS, mart.schema)
+    with written_once(restaurants.open_restaurants_mart(spark, tables), "open-restaurants-mart") as mart:
+        publish_feed(mart, root, OPEN_RESTAURANTS)
+        schema = mart.schema
+    return read_feed(spark, root, OPEN_RESTAURANTS, schema)
 
 
 def not_null_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,25 +137,26 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
             prior = stage_prior_waitlist(t["prior_waitlist_feed"])
         if conflicting_keys(prior, waitlists.PRIOR_KEYS):
             return []
-        mart = materialize(waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"],
-                                                      t["school_directory"], prior, p.as_of),
-                           fresh_dir(spark, "school-waitlists-mart"))
-        violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, "school_waitlists").collect()]}
-        return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists").rows),
-                ("school_waitlists", "feed",
-                 publish_feed(mart, publish_root, "school_waitlists", checks=violations).rows)]
+        mart_plan = waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"], t["school_directory"],
+                                               prior, p.as_of)
+        with written_once(mart_plan, "school-waitlists-mart") as mart:
+            violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, "school_waitlists")
+                                                       .collect()]}
+            return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists").rows),
+                    ("school_waitlists", "feed",
+                     publish_feed(mart, publish_root, "school_waitlists", checks=violations).rows)]
 
     def holdings() -> list[tuple[str, str, int]]:
-        mart = materialize(disclosures.disclosure_holdings(t["disclosure_items"], p.as_of),
-                           fresh_dir(spark, "disclosure-holdings-mart"))
-        return [("disclosure_holdings", "dataset",
-                 publish_dataset(mart, publish_root, "disclosure_holdings", "transaction_id",
-                                 checks=repeated_keys(mart, "transaction_id")).rows)]
+        with written_once(disclosures.disclosure_holdings(t["disclosure_items"], p.as_of),
+                          "disclosure-holdings-mart") as mart:
+            return [("disclosure_holdings", "dataset",
+                     publish_dataset(mart, publish_root, "disclosure_holdings", "transaction_id",
+                                     checks=repeated_keys(mart, "transaction_id")).rows)]
 
     def city_jobs() -> list[tuple[str, str, int]]:
-        mart = materialize(jobs.city_jobs(t["job_postings"], p), fresh_dir(spark, "city-jobs-mart"))
-        return [("city_jobs", "dataset",
-                 publish_dataset(mart, publish_root, "city_jobs", "id", checks=repeated_keys(mart, "id")).rows)]
+        with written_once(jobs.city_jobs(t["job_postings"], p), "city-jobs-mart") as mart:
+            return [("city_jobs", "dataset",
+                     publish_dataset(mart, publish_root, "city_jobs", "id", checks=repeated_keys(mart, "id")).rows)]
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         futures = [pool.submit(f) for f in (openings, school_waitlists, holdings, city_jobs)]

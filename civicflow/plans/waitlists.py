@@ -22,7 +22,7 @@ from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES
 from civicflow.plans.staging import COUNT_COLUMNS, stage_prior_waitlist, stage_schools, stage_waitlist
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import CheckFailed, publish_dataset, publish_feed, read_feed
-from civicflow.sinks.writers import materialize
+from civicflow.sinks.writers import written_once
 from civicflow.sources.files import SCHOOL_WAITLISTS_SCHEMA, read_prior_snapshot
 
 PRIOR_KEYS = ["school", "grade", "program_code"]
@@ -75,13 +75,12 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
     conflicts = conflicting_keys(prior, PRIOR_KEYS)
     if conflicts:
         raise CheckFailed(f"prior snapshot has {conflicts} keys with conflicting rows; nothing was published")
-    mart = materialize(school_waitlists(sheet, aliases, directory, prior, as_of),
-                       fresh_dir(spark, "school-waitlists-mart"))
-    # The feed has no id or name column, so its feed-contract violations are recorded
-    # with the version rather than enforced.
-    violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, FEED_NAME).collect()]}
-    publish_dataset(mart, publish_root, FEED_NAME)
-    publish_feed(mart, publish_root, FEED_NAME, checks=violations)
+    with written_once(school_waitlists(sheet, aliases, directory, prior, as_of), "school-waitlists-mart") as mart:
+        # The feed has no id or name column, so its feed-contract violations are
+        # recorded with the version rather than enforced.
+        violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, FEED_NAME).collect()]}
+        publish_dataset(mart, publish_root, FEED_NAME)
+        publish_feed(mart, publish_root, FEED_NAME, checks=violations)
     return read_feed(spark, publish_root, FEED_NAME, SCHOOL_WAITLISTS_SCHEMA)
 
 

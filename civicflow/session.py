@@ -75,6 +75,12 @@ def promote_single_file(spark: SparkSession, written_dir: str, final_path: str)
     fs.delete(folder, True)
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (never a path from an argument or setting)."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def ship_by_value(module) -> None:
     """Send a module's functions to Python workers by value, so executors run them
     without having this package installed."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -151,6 +152,24 @@ def read_sheet_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFr
             .option("mode", "FAILFAST").csv(path))
 
 
+@contextmanager
+def written_once(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Write ``df`` once to a new folder under the shared root and yield it read back;
+    the folder is removed when the block ends.
+
+    Every check and export inside the block reads the same written copy, so the plan
+    that made it runs once, and the copy cuts the lineage for any retry.
+    """
+    from civicflow.session import fresh_dir, remove_made
+
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    try:
+        yield materialize(df, path)
+    finally:
+        remove_made(spark, path)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a table in full as Parquet at a new path and return it read back.
 
