@@ -16,10 +16,10 @@ from civicflow.plans import disclosures, jobs, restaurants, waitlists
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import (CheckFailed, Published, publish_dataset, publish_feed, read_feed,
-                                     read_table_version, repeated_keys, replace_table)
+from civicflow.sinks.publish import (CheckFailed, Published, feed_store, publish_dataset, publish_feed,
+                                     read_published, read_table_version, repeated_keys, replace_table)
 from civicflow.sinks.writers import written_once
-from civicflow.sources.files import read_prior_snapshot
+from civicflow.sources.files import has_published, read_prior_snapshot
 
 OPEN_RESTAURANTS = "open_restaurants"
 
@@ -47,18 +47,17 @@ def publish_open_restaurants(spark: SparkSession, registry: DataFrame, inspectio
 def open_restaurants_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the openings feed into a new store; returns the rows read back from it."""
     root = fresh_dir(spark, "publish")
-    publish_open_restaurants(spark, read_table(spark, tables, "business_locations"),
-                             read_table(spark, tables, "restaurant_inspections"), root)
-    return read_feed(spark, root, OPEN_RESTAURANTS)
+    published = publish_open_restaurants(spark, read_table(spark, tables, "business_locations"),
+                                         read_table(spark, tables, "restaurant_inspections"), root)
+    return read_published(spark, feed_store(spark, root, OPEN_RESTAURANTS), published.commit, "feed")
 
 
 def json_feed_export(spark: SparkSession, tables: str) -> DataFrame:
     """The openings mart written as one JSON array file and parsed back with its types."""
     root = fresh_dir(spark, "publish")
     with written_once(restaurants.open_restaurants_mart(spark, tables), "open-restaurants-mart") as mart:
-        publish_feed(mart, root, OPEN_RESTAURANTS)
-        schema = mart.schema
-    return read_feed(spark, root, OPEN_RESTAURANTS, schema)
+        published = publish_feed(mart, root, OPEN_RESTAURANTS)
+    return read_published(spark, feed_store(spark, root, OPEN_RESTAURANTS), published.commit, "feed")
 
 
 def not_null_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,8 +131,9 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
         return [(OPEN_RESTAURANTS, "feed", pub.rows)]
 
     def school_waitlists() -> list[tuple[str, str, int]]:
-        prior = read_prior_snapshot(spark, publish_root, waitlists.FEED_NAME)
-        if prior.isEmpty():
+        if has_published(spark, publish_root, waitlists.FEED_NAME):
+            prior = read_prior_snapshot(spark, publish_root, waitlists.FEED_NAME)
+        else:
             prior = stage_prior_waitlist(t["prior_waitlist_feed"])
         if conflicting_keys(prior, waitlists.PRIOR_KEYS):
             return []

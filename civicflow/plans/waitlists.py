@@ -21,9 +21,9 @@ from civicflow.plans import sql_parts as q
 from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES
 from civicflow.plans.staging import COUNT_COLUMNS, stage_prior_waitlist, stage_schools, stage_waitlist
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import CheckFailed, publish_dataset, publish_feed, read_feed
+from civicflow.sinks.publish import CheckFailed, feed_store, publish_dataset, publish_feed, read_published
 from civicflow.sinks.writers import written_once
-from civicflow.sources.files import SCHOOL_WAITLISTS_SCHEMA, read_prior_snapshot
+from civicflow.sources.files import SCHOOL_WAITLISTS_SCHEMA, has_published, read_prior_snapshot
 
 PRIOR_KEYS = ["school", "grade", "program_code"]
 FEED_NAME = "school_waitlists"
@@ -69,9 +69,10 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
     once and both exports read that copy. Returns the published rows, read back from
     the feed.
     """
-    prior = read_prior_snapshot(spark, publish_root, FEED_NAME)
-    if bootstrap_prior is not None and prior.isEmpty():
+    if bootstrap_prior is not None and not has_published(spark, publish_root, FEED_NAME):
         prior = stage_prior_waitlist(bootstrap_prior)
+    else:
+        prior = read_prior_snapshot(spark, publish_root, FEED_NAME)
     conflicts = conflicting_keys(prior, PRIOR_KEYS)
     if conflicts:
         raise CheckFailed(f"prior snapshot has {conflicts} keys with conflicting rows; nothing was published")
@@ -80,8 +81,9 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
         # recorded with the version rather than enforced.
         violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, FEED_NAME).collect()]}
         publish_dataset(mart, publish_root, FEED_NAME)
-        publish_feed(mart, publish_root, FEED_NAME, checks=violations)
-    return read_feed(spark, publish_root, FEED_NAME, SCHOOL_WAITLISTS_SCHEMA)
+        published = publish_feed(mart, publish_root, FEED_NAME, checks=violations)
+    return read_published(spark, feed_store(spark, publish_root, FEED_NAME), published.commit, "feed",
+                          SCHOOL_WAITLISTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- queries

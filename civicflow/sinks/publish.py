@@ -67,7 +67,7 @@ def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None
             raise SchemaChangeError(changes)
     title = latest.title if latest else dataset_title(name)
     key = latest.primary_key if latest else primary_key
-    version = store.next_version()
+    version = store.next_version(latest)
     data_dir = store.new_data_dir(version)
     rows = write_csv(df, store.data_path(data_dir, "data.csv"))
     commit = store.commit(version, name, df.schema, {"csv": f"{data_dir}/data.csv"}, rows, title, key, checks)
@@ -122,7 +122,7 @@ def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int
         changes = type_changes(latest.schema, df.schema, name)
         if changes:
             raise SchemaChangeError(changes)
-    version = store.next_version()
+    version = store.next_version(latest)
     data_dir = store.new_data_dir(version)
     rel = f"{data_dir}/feeds/{name}.json"
     n = df.count()
@@ -136,6 +136,15 @@ def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int
     return Published(commit, rows)
 
 
+def read_published(spark: SparkSession, store: VersionedStore, commit: Commit, what: str,
+                   schema: T.StructType | None = None) -> DataFrame:
+    """Rows of one known committed version (``what`` is ``feed`` or ``csv``)."""
+    path = commit.path(store.root, what)
+    if what == "csv":
+        return read_csv(spark, path, schema or commit.schema)
+    return read_json_array(spark, path, schema or commit.schema)
+
+
 def read_feed(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Rows of the last committed feed version, or an empty typed table before the
     first publish. ``schema`` defaults to the schema recorded at publish time."""

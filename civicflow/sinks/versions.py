@@ -78,8 +78,9 @@ class VersionedStore:
         commits = self.commits()
         return commits[-1] if commits else None
 
-    def next_version(self) -> int:
-        latest = self.latest()
+    def next_version(self, latest: Commit | None = None) -> int:
+        """The version after ``latest`` (read from the store when not given)."""
+        latest = self.latest() if latest is None else latest
         return (latest.version if latest else 0) + 1
 
     def new_data_dir(self, version: int) -> str:

@@ -83,6 +83,11 @@ def read_prior_snapshot(spark: SparkSession, publish_root: str, feed: str = "sch
     return stage_prior_waitlist(read_json_array(spark, latest.path(store.root, "feed"), latest.schema))
 
 
+def has_published(spark: SparkSession, publish_root: str, feed: str) -> bool:
+    """Whether the feed has a committed version (no data is read)."""
+    return feed_store(spark, publish_root, feed).latest() is not None
+
+
 def read_waitlist_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The waitlist sheet exported as headerless CSV, as ten positional text columns."""
     return read_sheet_csv(spark, path, SHEET_COLUMNS)
