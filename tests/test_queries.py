@@ -28,6 +28,7 @@ PAIRS = [
     (restaurants.address_key_collisions, restaurants.ADDRESS_KEY_COLLISIONS_SQL),
     (restaurants.unlinked_inspection_keys, restaurants.UNLINKED_INSPECTION_KEYS_SQL),
     (restaurants.first_inspection_types, restaurants.FIRST_INSPECTION_TYPES_SQL),
+    (restaurants.uninspected_openings, restaurants.UNINSPECTED_OPENINGS_SQL),
     (waitlists.waitlist_offer_rates, waitlists.WAITLIST_OFFER_RATES_SQL),
     (publishing.open_restaurants_feed, restaurants.OPEN_RESTAURANTS_FEED_SQL),
     (publishing.json_feed_export, restaurants.OPEN_RESTAURANTS_FEED_SQL),
