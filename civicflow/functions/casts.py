@@ -22,11 +22,17 @@ def decimal_to_int(text: Column) -> Column:
     """Integer value of decimal-number text, rounded half away from zero.
 
     NULL when the text is not a decimal number or the value leaves the 32-bit range.
-    Going through an exact decimal avoids the rounding errors of a double.
+    Going through an exact decimal avoids the rounding errors of a double. Exponents
+    too large for that decimal are decided directly: a zero mantissa is 0 whatever the
+    exponent, and a negative exponent longer than the integer digits rounds to 0.
     """
-    as_dec = text.try_cast("decimal(38,18)")
-    rounded = F.round(as_dec, 0)
-    return F.when(is_decimal_text(text), rounded.try_cast("int"))
+    int_digits = F.regexp_extract(text, r"^[+-]?([0-9]+)", 1)
+    exp_text = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1)
+    exponent = exp_text.try_cast("long")
+    zero = F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1).rlike(r"^[0.]+\z")
+    vanishing = exp_text.startswith("-") & (exponent.isNull() | (exponent < -(F.length(int_digits) + 1)))
+    rounded = F.round(text.try_cast("decimal(38,18)"), 0).try_cast("int")
+    return F.when(is_decimal_text(text), F.when(zero | vanishing, F.lit(0)).otherwise(rounded))
 
 
 def lenient_int(col: Column, pad: str = r"[ \t\n\r\f]*") -> Column:
