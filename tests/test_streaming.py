@@ -119,3 +119,22 @@ def test_follow_up_step_catches_up_after_a_stop_between_commits(spark, scratch):
     assert calls == [1]
     assert [r["inspections"] for r in read_table_version(spark, scratch, "first").collect()] == [1]
     assert [r["inspections"] for r in read_table_version(spark, scratch, "doubled").collect()] == [2]
+
+
+def test_openings_stream_over_shuffled_files_equals_batch(spark, scratch):
+    from civicflow.plans.restaurants import open_restaurants
+    from civicflow.session import read_table
+    from tests.conftest import tables_dir
+
+    tables = tables_dir("sf0.01")
+    inspections = read_table(spark, tables, "restaurant_inspections")
+    registry = read_table(spark, tables, "business_locations")
+    src = f"{scratch}/landing"
+    (inspections.withColumn("__bucket", F.abs(F.xxhash64("inspection_id", "inspection_date")) % 6)
+     .repartition(6, "__bucket").drop("__bucket").write.parquet(src))
+    work = f"{scratch}/work"
+    run_available(start_first_inspections(table_stream(spark, src, "part-"), work, registry))
+    streamed = read_table_version(spark, work, "open_restaurants")
+    batch = open_restaurants(registry, inspections)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
