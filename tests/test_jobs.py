@@ -175,3 +175,14 @@ def test_city_jobs_worked_cases(spark):
     assert sorted(r["id"] for r in blank_type) == ["5", "7"]
     seven = [r for r in blank_type if r["id"] == "7"][0]
     assert (seven["department"], seven["class_code"], seven["released_date"]) == ("", "", None)
+
+
+def test_command_line_refresh(spark, scratch, capsys):
+    from civicflow.__main__ import main
+    from tests.conftest import tables_dir
+
+    assert main(["refresh", "--tables", tables_dir("sf0.001"), "--publish", f"{scratch}/published"]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert {tuple(line.split("\t")[:2]) for line in lines} == {
+        ("open_restaurants", "feed"), ("school_waitlists", "dataset"), ("school_waitlists", "feed"),
+        ("disclosure_holdings", "dataset"), ("city_jobs", "dataset")}
