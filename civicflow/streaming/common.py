@@ -67,5 +67,14 @@ def versioned_step(root: str, name: str, build: Callable[[DataFrame], DataFrame]
     return step
 
 
+def run_until_caught_up() -> dict:
+    """The default trigger: process everything that has landed, then stop.
+
+    Pass ``{"processingTime": "5 minutes"}`` (or any ``DataStreamWriter.trigger``
+    keywords) instead to keep a job running.
+    """
+    return {"availableNow": True}
+
+
 def checkpoint_of(work_root: str, job: str) -> str:
     return os.path.join(work_root, "checkpoints", job)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicflow.functions import to_utc_naive
 from civicflow.plans.disclosures import STAGE_DISCLOSURES_SQL
 from civicflow.session import fresh_dir
-from civicflow.streaming.common import checkpoint_of, run_available, table_stream
+from civicflow.streaming.common import checkpoint_of, run_available, run_until_caught_up, table_stream
 
 
 def staged_distinct(stream: DataFrame) -> DataFrame:
@@ -28,12 +28,12 @@ def staged_distinct(stream: DataFrame) -> DataFrame:
         "content").dropDuplicates()
 
 
-def start_disclosure_dedupe(stream: DataFrame, work_root: str):
+def start_disclosure_dedupe(stream: DataFrame, work_root: str, trigger: dict | None = None):
     """Append distinct staged items to a Parquet sink; the sink's log makes each
     micro-batch land exactly once across restarts."""
     return (staged_distinct(stream).writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint_of(work_root, "disclosures"))
-            .trigger(availableNow=True).start(f"{work_root}/disclosures"))
+            .trigger(**(trigger or run_until_caught_up())).start(f"{work_root}/disclosures"))
 
 
 def stream_disclosure_dedupe(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,8 @@ from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.restaurants import OPEN_RESTAURANTS_FEED_SQL, located_businesses
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import read_table_version
-from civicflow.streaming.common import batch_merger, checkpoint_of, run_available, table_stream, versioned_step
+from civicflow.streaming.common import (batch_merger, checkpoint_of, run_available, run_until_caught_up, table_stream,
+                                       versioned_step)
 
 KEYS = ["name_key", "addr_key"]
 
@@ -56,7 +57,7 @@ def openings_from(first: DataFrame, registry: DataFrame, p: RunParams = DEFAULT)
 
 
 def start_first_inspections(stream: DataFrame, work_root: str, registry: DataFrame | None = None,
-                            p: RunParams = DEFAULT):
+                            p: RunParams = DEFAULT, trigger: dict | None = None):
     """Start the maintenance query; with a registry it also refreshes the openings table
     after every batch. Tables live under ``work_root``; so does the checkpoint."""
     after = None
@@ -65,7 +66,7 @@ def start_first_inspections(stream: DataFrame, work_root: str, registry: DataFra
     merger = batch_merger(work_root, "first_inspections", merge_first, after)
     return (keyed_inspections(stream, p).writeStream.foreachBatch(merger)
             .option("checkpointLocation", checkpoint_of(work_root, "first_inspections"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or run_until_caught_up())).start())
 
 
 def stream_first_inspections(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from civicflow.plans.jobs import CITY_JOBS_DATASET_SQL, city_jobs
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.session import fresh_dir
 from civicflow.sinks.publish import read_table_version
-from civicflow.streaming.common import batch_merger, checkpoint_of, run_available, table_stream
+from civicflow.streaming.common import batch_merger, checkpoint_of, run_available, run_until_caught_up, table_stream
 
 
 def upsert_by_id(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def upsert_by_id(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     return previous.join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
 
 
-def start_postings_upsert(stream: DataFrame, work_root: str, p: RunParams = DEFAULT):
+def start_postings_upsert(stream: DataFrame, work_root: str, p: RunParams = DEFAULT, trigger: dict | None = None):
     """Stage and filter streamed postings, upserting them into the ``city_jobs`` table."""
     return (city_jobs(stream, p).writeStream
             .foreachBatch(batch_merger(work_root, "city_jobs", upsert_by_id))
             .option("checkpointLocation", checkpoint_of(work_root, "city_jobs"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or run_until_caught_up())).start())
 
 
 def stream_job_postings(spark: SparkSession, tables: str) -> DataFrame:
