@@ -38,11 +38,16 @@ class CapExceeded(RuntimeError):
     """An explicit row cap is smaller than the number of matching rows."""
 
 
-def _slices(total: int, page_size: int, max_concurrency: int) -> list[tuple[int, int]]:
+def _slice_plan(spark: SparkSession, total: int, page_size: int, max_concurrency: int) -> DataFrame:
+    """Contiguous ``[start, end)`` slices of ``[0, total)``, one per partition, at most
+    ``max_concurrency`` of them, each a whole number of pages."""
     pages = math.ceil(total / page_size)
     n = max(1, min(max_concurrency, pages))
     per = math.ceil(pages / n) * page_size
-    return [(s, min(total, s + per)) for s in range(0, total, per)]
+    slices = math.ceil(total / per)
+    return spark.range(slices, numPartitions=slices).select(
+        F.col("id").alias("slice"), (F.col("id") * per).alias("start"),
+        F.least((F.col("id") + 1) * per, F.lit(total)).alias("end"))
 
 
 def _range_reader(client, page_size: int, items_key: str, request_of):
@@ -66,11 +71,8 @@ def _range_reader(client, page_size: int, items_key: str, request_of):
     return read
 
 
-def _fetch_ranges(spark: SparkSession, client, ranges: list[tuple[int, int]], page_size: int, items_key: str,
-                  request_of) -> DataFrame:
-    plan = spark.createDataFrame([(i, s, e) for i, (s, e) in enumerate(ranges)], "slice long, start long, end long")
-    return plan.repartition(len(ranges), "slice").mapInPandas(
-        _range_reader(client, page_size, items_key, request_of), BODY_SCHEMA)
+def _fetch_ranges(plan: DataFrame, client, page_size: int, items_key: str, request_of) -> DataFrame:
+    return plan.mapInPandas(_range_reader(client, page_size, items_key, request_of), BODY_SCHEMA)
 
 
 def _explode_items(bodies: DataFrame, items_key: str, item_schema: T.StructType) -> DataFrame:
@@ -92,7 +94,7 @@ def read_offset_pages(spark: SparkSession, client, item_schema: T.StructType, la
     total = int(first.get(total_key) or 0)
     if total == 0 or not first.get(items_key):
         return spark.createDataFrame([], item_schema)
-    bodies = _fetch_ranges(spark, client, _slices(total, page_size, max_concurrency), page_size, items_key,
+    bodies = _fetch_ranges(_slice_plan(spark, total, page_size, max_concurrency), client, page_size, items_key,
                            lambda offset, limit: {"offset": offset, "limit": limit})
     replace_table(bodies, landing_root, name)
     return _explode_items(read_table_version(spark, landing_root, name), items_key, item_schema)
@@ -159,7 +161,7 @@ def read_open_data(spark: SparkSession, client, item_schema: T.StructType, landi
         return {**base, "offset": offset, "limit": limit}
 
     wrapped = _WrapArray(client)
-    bodies = _fetch_ranges(spark, wrapped, _slices(total, page_size, max_concurrency), page_size, "rows",
+    bodies = _fetch_ranges(_slice_plan(spark, total, page_size, max_concurrency), wrapped, page_size, "rows",
                            request_of)
     replace_table(bodies, landing_root, name)
     return _explode_items(read_table_version(spark, landing_root, name), "rows", item_schema)
