@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicflow.operators.aggregates import dedupe_exact, first_event
 from civicflow.operators.joins import link_records
 
+# Made-up business names and addresses for the test.
 NAMES = st.sampled_from(["Cafe Uno", "CAFE UNO", " Cafe Uno ", "Tea Hut", "", None])
 ADDRS = st.sampled_from(["10 Oak St", "10 OAK ST.", "10 Oak Street Ste 4", "5 Elm", None])
 DAYS = st.one_of(st.none(), st.dates().map(lambda d: d.isoformat()))

@@ -15,6 +15,7 @@ from civicflow.sinks.publish import (SchemaChangeError, dataset_store, publish_d
 from civicflow.sinks.writers import read_csv, read_json_array, read_sheet_csv, write_csv, write_json_array
 from civicflow.sources.files import PRIOR_SCHEMA, read_prior_snapshot
 
+# Made-up rows for the test, with the awkward values a writer must keep apart.
 SCHEMA = "a string, b string, n int, x double, d date, t timestamp_ntz"
 ROWS = [
     (None, "", 1, 1.5, dt.date(2026, 8, 1), dt.datetime(2026, 8, 15, 12, 0)),
