@@ -186,3 +186,26 @@ def test_command_line_refresh(spark, scratch, capsys):
     assert {tuple(line.split("\t")[:2]) for line in lines} == {
         ("open_restaurants", "feed"), ("school_waitlists", "dataset"), ("school_waitlists", "feed"),
         ("disclosure_holdings", "dataset"), ("city_jobs", "dataset")}
+
+
+def test_failed_feed_check_stops_only_that_publish(spark, scratch):
+    from civicflow.plans.publishing import OPEN_RESTAURANTS, weekly_refresh
+    from civicflow.session import read_table
+    from civicflow.sinks.publish import feed_store
+    from tests.conftest import tables_dir
+
+    good, bad, root = f"{scratch}/good", f"{scratch}/bad", f"{scratch}/published"
+    names = ["business_locations", "restaurant_inspections", "waitlist_sheet", "school_aliases",
+             "school_directory", "prior_waitlist_feed", "disclosure_items", "job_postings"]
+    for name in names:
+        df = read_table(spark, tables_dir("sf0.001"), name)
+        df.write.parquet(f"{good}/{name}.parquet")
+        # The registry copied twice gives every opening a repeated id, which the feed must refuse.
+        (df.unionAll(df) if name == "business_locations" else df).write.parquet(f"{bad}/{name}.parquet")
+    first = {(r["mart"], r["target"]): r["rows"] for r in weekly_refresh(spark, good, root).collect()}
+    assert first[(OPEN_RESTAURANTS, "feed")] > 0
+    second = {(r["mart"], r["target"]): r["rows"] for r in weekly_refresh(spark, bad, root).collect()}
+    assert (OPEN_RESTAURANTS, "feed") not in second
+    assert {("city_jobs", "dataset"), ("disclosure_holdings", "dataset")} <= set(second)
+    latest = feed_store(spark, root, OPEN_RESTAURANTS).latest()
+    assert latest.version == 1 and latest.rows == first[(OPEN_RESTAURANTS, "feed")]
