@@ -63,6 +63,7 @@ PAIRS = [
     (disclosures.holdings_by_schedule_year, disclosures.HOLDINGS_BY_SCHEDULE_YEAR_SQL),
     (disclosures.filer_disclosure_summary, disclosures.FILER_DISCLOSURE_SUMMARY_SQL),
     (disclosures.gift_totals_by_source, disclosures.GIFT_TOTALS_BY_SOURCE_SQL),
+    (disclosures.recent_filings_by_department, disclosures.RECENT_FILINGS_BY_DEPARTMENT_SQL),
     (publishing.materialize_table, disclosures.STAGE_DISCLOSURES_SQL),
     (publishing.disclosure_landing, publishing.DISCLOSURE_LANDING_SQL),
     (jobs.posting_attributes_query, jobs.POSTING_ATTRIBUTES_SQL),
