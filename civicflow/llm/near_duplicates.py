@@ -17,8 +17,12 @@ from civicflow.llm.tables import stored
 from civicflow.session import read_table
 
 SIMILARITY = 0.8
-#: Two texts with a similarity of 0.8 share a band with a probability of over 99.8 %.
-BANDS, ROWS = 9, 3
+#: Two texts with a similarity of 0.8 share a band with a probability of over 99.6 %.
+BANDS, ROWS = 8, 3
+#: Cells of a sketch. Its estimate for a pair is off by more than ``SLACK`` once in ten thousand times.
+CELLS, SLACK = 128, 0.15
+#: Texts that a task compares with as many others by their sketches.
+BLOCK = 2048
 #: Document frequencies are counted in this many hashed buckets, whatever the input.
 FREQUENCY_BUCKETS = 1 << 17
 #: Shingles in a smaller share of documents all weigh the same. The buckets' overlap stays below it.
@@ -61,22 +65,26 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / (float(a[1].sum(dtype=float)) + float(b[1].sum(dtype=float)) - shared)
 
 
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Two columns of draws between 0 and 1 from 64-bit hashes."""
+    return ((bits.view(np.int32).reshape(-1, 2) & 0x7FFFFFFF).astype(np.float32) + np.float32(.5)) * np.float32(2**-31)
+
+
 def signatures(found: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Band values of several texts, whose shingles begin at ``starts``: improved
     consistent weighted sampling, with Gamma(2, 1) and uniform draws from hashes."""
     log_weight = np.log(weight)
     owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(found))))
     out = np.zeros((len(starts), BANDS), np.uint64)
-    unit = np.float32(2**-32)
     for k in range(BANDS * ROWS):
         x = mix(found + np.uint64((k + 1) * 0xD1B54A32D192ED03 % 2**64))
-        y = mix(x)
-        part = lambda v, shift, bits: ((v >> np.uint64(shift)) & np.uint64(2**bits - 1)).astype(np.float32)
-        r = -np.log((part(x, 0, 21) + np.float32(.5)) * (part(x, 21, 21) + np.float32(.5)) * np.float32(2**-42))
-        beta = part(x, 42, 22) * np.float32(2**-22)
-        c = -np.log((part(y, 0, 32) + np.float32(.5)) * unit) - np.log((part(y, 32, 32) + np.float32(.5)) * unit)
+        y = x * np.uint64(0xFF51AFD7ED558CCD)
+        y ^= y >> np.uint64(32)
+        u, v = _uniform(x), _uniform(y)
+        r = -np.log(u[:, 0] * u[:, 1])
+        beta = ((y * np.uint64(0xC4CEB9FE1A85EC53)) >> np.uint64(33)).view(np.int64).astype(np.float32) * np.float32(2**-31)
         step = np.floor(log_weight / r + beta)
-        value = np.log(np.maximum(c, np.float32(1e-30))) - r * (step - beta + 1)
+        value = np.log(-np.log(v[:, 0] * v[:, 1])) - r * (step - beta + 1)
         least = np.flatnonzero(value == np.minimum.reduceat(value, starts)[owner])
         first = least[np.searchsorted(owner[least], np.arange(len(starts)))]
         drawn = mix(found[first] + step[first].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -84,6 +92,22 @@ def signatures(found: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.
     return out.view(np.int64)
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """One byte of the least shingle in each of ``CELLS`` equal ranges of hashes; 0: none."""
+    edges = np.searchsorted(found, np.arange(CELLS, dtype=np.uint64) << np.uint64(57))
+    ends = np.append(edges[1:], len(found))
+    out = np.zeros(CELLS, np.uint8)
+    own = edges < ends
+    out[own] = 1 + found[edges[own]] % np.uint64(255)
+    return out.tobytes()
+
+
+def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How alike the texts of two (broadcast) arrays of sketches are, from 0 to 1."""
+    filled = (a != 0) | (b != 0)
+    return ((a == b) & filled).sum(-1) / np.maximum(filled.sum(-1), 1)
+
+
 def _sign(rows: DataFrame, weights) -> DataFrame:
     """A digest and the band values of each text; texts without words have no bands."""
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -91,6 +115,7 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bands: list = [[] for _ in range(len(batch))]
+            sketches: list = [None] * len(batch)
             held, size = [], 0
 
             def flush():
@@ -105,18 +130,19 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
                 each = weighted(text, weights.value)
                 if len(each[0]):
                     held.append((at, each))
+                    sketches[at] = sketch(each[0])
                     size += len(each[0])
                 if size > 20_000:  # few enough to stay in the processor's cache
                     flush()
                     size = 0
             flush()
             out = batch.drop(columns="text")
-            out["bands"] = bands
+            out["bands"], out["sketch"] = bands, sketches
             yield out
 
     # 96 bits tell texts apart
     return rows.withColumns({"h1": F.xxhash64("text"), "h2": F.hash("text")}).mapInPandas(
-        sign, f"doc_id {kind}, h1 long, h2 int, bands array<long>")
+        sign, f"doc_id {kind}, h1 long, h2 int, bands array<long>, sketch binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
@@ -137,13 +163,52 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> Data
     return pairs.join(texts, "doc").join(heads, "head").select("doc", "head", "text", "head_text").mapInPandas(verify, f"doc {kind}, head {kind}")
 
 
+def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``doc`` and ``head`` of a waiting text and a member of one of its buckets
+    whose sketches are alike. Large buckets are dealt out in blocks against blocks, so a
+    task holds two blocks; only alike pairs come out."""
+    key = ["band", "value"]
+    sizes = waiting.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("w")).join(
+        members.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("m")), key)
+    side = lambda rows, own, other, mine: rows.join(sizes, key).select(
+        *key, "doc", "sketch", F.lit(mine).alias("waits"), F.pmod(F.xxhash64("doc"), F.col(own)).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+    rows = side(waiting, "w", "m", True).unionByName(side(members, "m", "w", False))
+    rows = rows.withColumn("cell", F.xxhash64(*key, "w", "m"))
+    kind = waiting.schema["doc"].dataType.simpleString()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def pairs(cell: pd.DataFrame) -> pd.DataFrame:
+            a, b = cell[cell["waits"]], cell[~cell["waits"]]
+            x, y = (np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, CELLS) for part in (a, b))
+            step = max(1, 50_000 // max(len(y), 1))
+            near = [np.argwhere(estimate(x[i:i + step, None], y[None]) >= least - SLACK) + [i, 0] for i in range(0, len(x), step)]
+            at = np.concatenate([*near, np.zeros((0, 2), int)]).astype(int)
+            out = pd.DataFrame({"doc": a["doc"].to_numpy()[at[:, 0]], "head": b["doc"].to_numpy()[at[:, 1]]})
+            return out[out["doc"] != out["head"]]
+
+        rest = None
+        for batch in batches:  # sorted by cell; the last cell may go on in the next batch
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            ends = np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1
+            for start, end in zip([0, *ends[:-1]], ends):
+                yield pairs(batch.iloc[start:end])
+            rest = batch.iloc[ends[-1] if len(ends) else 0:]
+        if rest is not None and len(rest):
+            yield pairs(rest)
+
+    return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "doc", "sketch", "waits")
+            .mapInPandas(compare, f"doc {kind}, head {kind}").distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document with ``class_id``, the lowest id among the documents that it is
     linked to, in any number of steps, by equal texts or a similarity of ``least``.
 
     Equal texts are merged first. In each band's bucket one text, the one that shares
-    most buckets with others, is compared with the rest; those that differ elect the
-    next one, until none is left. So no bucket is paired out, and none is cut. NULL,
+    most buckets with others, is compared with the rest. Those that differ elect the next
+    one as long as that links a tenth of them; the few left are then compared with all
+    of their bucket by sketches. So no bucket is paired out, and none is cut. NULL,
     empty and blank texts equal each other if their characters do. Rows without an id
     are left out; rows that share an id share a class.
     """
@@ -152,28 +217,32 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(shingle_weights(rows))
     signed = stored(_sign(rows, weights), "signatures")
-    distinct = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("doc"), F.any_value("bands").alias("bands"))
+    distinct = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("doc"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
 
-    buckets = distinct.select("doc", F.posexplode("bands").alias("band", "value"))
+    buckets = distinct.select("doc", "sketch", F.posexplode("bands").alias("band", "value"))
     sizes = buckets.groupBy("band", "value").count().where("count > 1")
     buckets = stored(buckets.join(sizes, ["band", "value"]), "buckets")
     central = buckets.groupBy("doc").agg(F.sum("count").alias("rank"))
-    waiting = stored(buckets.drop("count").join(central, "doc"), "buckets")
+    waiting = members = stored(buckets.drop("count").join(central, "doc"), "buckets")
     texts = stored(rows.join(central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.min("text").alias("text")).withColumnRenamed("doc_id", "doc"), "candidate-texts")
 
-    links = distinct.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)
-    while not waiting.isEmpty():
+    links, left = None, waiting.count()
+    while True:
         heads = waiting.groupBy("band", "value").agg(F.max(F.struct("rank", (-F.col("doc")).alias("low"))).alias("head")).select(
             "band", "value", (-F.col("head.low")).alias("head"))
         tried = waiting.join(heads, ["band", "value"]).where("doc <> head")
         found = stored(_verified(tried.select("doc", "head").distinct(), texts, weights, least), "links")
-        links = links.union(found.select(F.col("doc").alias("a"), F.col("head").alias("b")))
-        waiting = stored(tried.join(found, ["doc", "head"], "left_anti").select("doc", "band", "value", "rank"), "buckets")
+        links = found if links is None else links.union(found)
+        waiting = stored(tried.join(found, ["doc", "head"], "left_anti").select(*members.columns), "buckets")
+        before, left = left, waiting.count()
+        if left > 0.9 * before or not left or found.isEmpty():
+            break
+    links = links.union(_verified(_alike(waiting, members, least), texts, weights, least))
 
     # equal texts hang on the lowest id among them; rows that share an id link their texts
     own = signed.join(distinct.select("h1", "h2", "doc"), ["h1", "h2"]).select("doc_id", "doc").distinct()
-    classes = components(links.union(own.select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))))
+    classes = components(links.toDF("a", "b").union(own.select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))))
     return signed.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
 
