@@ -19,8 +19,8 @@ from civicflow.session import read_table
 SIMILARITY = 0.8
 #: Two texts with a similarity of 0.8 share a band with a probability of over 99.6 %.
 BANDS, ROWS = 8, 3
-#: Cells of a sketch. Its estimate for a pair is off by more than ``SLACK`` once in ten thousand times.
-CELLS, SLACK = 128, 0.15
+#: Cells of a sketch, and how far its estimate may lie under a pair's similarity: five times its usual error.
+CELLS, SLACK = 512, 0.1
 #: Texts that a task compares with as many others by their sketches.
 BLOCK = 2048
 #: Document frequencies are counted in this many hashed buckets, whatever the input.
@@ -94,7 +94,7 @@ def signatures(found: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.
 
 def sketch(found: np.ndarray) -> bytes:
     """One byte of the least shingle in each of ``CELLS`` equal ranges of hashes; 0: none."""
-    edges = np.searchsorted(found, np.arange(CELLS, dtype=np.uint64) << np.uint64(57))
+    edges = np.searchsorted(found, np.arange(CELLS, dtype=np.uint64) << np.uint64(55))
     ends = np.append(edges[1:], len(found))
     out = np.zeros(CELLS, np.uint8)
     own = edges < ends
@@ -165,13 +165,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> Data
 
 def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
     """Pairs ``doc`` and ``head`` of a waiting text and a member of one of its buckets
-    whose sketches are alike. Large buckets are dealt out in blocks against blocks, so a
-    task holds two blocks; only alike pairs come out."""
+    whose sketches are alike. Of the members that one head (``star``) took, which are
+    linked already, a text is paired with the most alike. Large buckets are dealt out in
+    blocks against blocks, so a task holds two blocks."""
     key = ["band", "value"]
     sizes = waiting.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("w")).join(
         members.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("m")), key)
     side = lambda rows, own, other, mine: rows.join(sizes, key).select(
-        *key, "doc", "sketch", F.lit(mine).alias("waits"), F.pmod(F.xxhash64("doc"), F.col(own)).cast("int").alias(own),
+        *key, "doc", "star", "sketch", F.lit(mine).alias("waits"), F.pmod(F.xxhash64("doc"), F.col(own)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
     rows = side(waiting, "w", "m", True).unionByName(side(members, "m", "w", False))
     rows = rows.withColumn("cell", F.xxhash64(*key, "w", "m"))
@@ -181,11 +182,15 @@ def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
         def pairs(cell: pd.DataFrame) -> pd.DataFrame:
             a, b = cell[cell["waits"]], cell[~cell["waits"]]
             x, y = (np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, CELLS) for part in (a, b))
-            step = max(1, 50_000 // max(len(y), 1))
-            near = [np.argwhere(estimate(x[i:i + step, None], y[None]) >= least - SLACK) + [i, 0] for i in range(0, len(x), step)]
-            at = np.concatenate([*near, np.zeros((0, 2), int)]).astype(int)
-            out = pd.DataFrame({"doc": a["doc"].to_numpy()[at[:, 0]], "head": b["doc"].to_numpy()[at[:, 1]]})
-            return out[out["doc"] != out["head"]]
+            found = [pd.DataFrame({"doc": a["doc"].iloc[:0], "head": b["doc"].iloc[:0]})]
+            for doc, own in zip(a["doc"], x):
+                like = estimate(own, y)
+                near = np.flatnonzero((like >= least - SLACK) & (b["doc"].to_numpy() != doc))
+                near = near[np.argsort(-like[near], kind="stable")]
+                heads = b.iloc[near].drop_duplicates("star")["doc"]
+                if len(heads):
+                    found.append(pd.DataFrame({"doc": doc, "head": heads}))
+            return pd.concat(found)
 
         rest = None
         for batch in batches:  # sorted by cell; the last cell may go on in the next batch
@@ -197,7 +202,7 @@ def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
         if rest is not None and len(rest):
             yield pairs(rest)
 
-    return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "doc", "sketch", "waits")
+    return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "doc", "star", "sketch", "waits")
             .mapInPandas(compare, f"doc {kind}, head {kind}").distinct())
 
 
@@ -219,26 +224,34 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
     signed = stored(_sign(rows, weights), "signatures")
     distinct = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("doc"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
 
-    buckets = distinct.select("doc", "sketch", F.posexplode("bands").alias("band", "value"))
+    buckets = distinct.select("doc", F.posexplode("bands").alias("band", "value"))
     sizes = buckets.groupBy("band", "value").count().where("count > 1")
     buckets = stored(buckets.join(sizes, ["band", "value"]), "buckets")
     central = buckets.groupBy("doc").agg(F.sum("count").alias("rank"))
-    waiting = members = stored(buckets.drop("count").join(central, "doc"), "buckets")
+    waiting = stored(buckets.drop("count").join(central, "doc"), "buckets")
     texts = stored(rows.join(central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.min("text").alias("text")).withColumnRenamed("doc_id", "doc"), "candidate-texts")
 
-    links, left = None, waiting.count()
+    sketches = distinct.select("doc", "sketch").join(central.select("doc"), "doc", "left_semi")
+
+    links, placed, left = None, None, waiting.count()
     while True:
         heads = waiting.groupBy("band", "value").agg(F.max(F.struct("rank", (-F.col("doc")).alias("low"))).alias("head")).select(
             "band", "value", (-F.col("head.low")).alias("head"))
         tried = waiting.join(heads, ["band", "value"]).where("doc <> head")
         found = stored(_verified(tried.select("doc", "head").distinct(), texts, weights, least), "links")
         links = found if links is None else links.union(found)
-        waiting = stored(tried.join(found, ["doc", "head"], "left_anti").select(*members.columns), "buckets")
+        taken = tried.join(found, ["doc", "head"]).select("band", "value", "doc", F.col("head").alias("star")).union(
+            heads.select("band", "value", "head", "head"))
+        placed = taken if placed is None else placed.union(taken)
+        waiting = stored(tried.join(found, ["doc", "head"], "left_anti").select("doc", "band", "value", "rank"), "buckets")
         before, left = left, waiting.count()
         if left > 0.9 * before or not left or found.isEmpty():
             break
-    links = links.union(_verified(_alike(waiting, members, least), texts, weights, least))
+    waiting = waiting.select("band", "value", "doc", F.col("doc").alias("star"))
+    members = placed.union(waiting).join(waiting.select("band", "value").distinct(), ["band", "value"], "left_semi")
+    alike = stored(_alike(waiting.join(sketches, "doc"), members.join(sketches, "doc"), least), "alike")
+    links = links.union(_verified(alike, texts, weights, least))
 
     # equal texts hang on the lowest id among them; rows that share an id link their texts
     own = signed.join(distinct.select("h1", "h2", "doc"), ["h1", "h2"]).select("doc_id", "doc").distinct()
