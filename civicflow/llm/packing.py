@@ -18,6 +18,8 @@ from civicflow.session import read_table
 SEQUENCE_TOKENS = 4096
 #: Documents that are packed together. Each group wastes less than one sequence.
 GROUP_DOCUMENTS = 20_000
+#: Passes of the local search, and fuller bins that each bin is tried with in a pass.
+PASSES, PARTNERS = 6, 40
 #: Distinct words that a worker remembers; the memory is emptied when full.
 REMEMBERED = 1_000_000
 
@@ -69,24 +71,28 @@ def _exchange(full: list[int], low: list[int], lengths: list[int], room: int) ->
 
 
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Shift documents from the emptiest bin into fuller ones until it is empty or no
-    exchange helps; then the next. Each step raises the sum of squared fills, so the
-    search ends."""
+    """Shift documents from emptier into fuller bins, in passes over the bins that have
+    room, until no more bins can be saved, a pass changes nothing or ``PASSES`` are done.
+    Each step raises the sum of squared fills; a bin that runs empty is saved."""
     fill = [sum(lengths[i] for i in b) for b in bins]
-    under = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
-    for low in under:
-        for full in sorted((k for k in under if fill[k] >= fill[low] and k != low), key=lambda k: -fill[k]):
-            while bins[low] and fill[full] < capacity and fill[full] >= fill[low]:
-                step = _exchange(bins[full], bins[low], lengths, capacity - fill[full])
-                if not step:
-                    break
-                taken, out = step
-                moved = sum(lengths[i] for i in taken) - (lengths[out] if out is not None else 0)
-                bins[low] = [i for i in bins[low] if i not in taken] + ([out] if out is not None else [])
-                bins[full] = [i for i in bins[full] if i != out] + taken
-                fill[low], fill[full] = fill[low] - moved, fill[full] + moved
-            if not bins[low]:
-                break
+    fewest, used = -(-sum(fill) // capacity), len(bins)
+    for _ in range(PASSES):
+        under = sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=lambda k: fill[k])
+        shifted = False
+        for place, low in enumerate(under):
+            for full in under[:place:-1][:PARTNERS]:
+                while used > fewest and fill[low] and fill[low] <= fill[full] < capacity:
+                    step = _exchange(bins[full], bins[low], lengths, capacity - fill[full])
+                    if not step:
+                        break
+                    taken, out = step
+                    moved = sum(lengths[i] for i in taken) - (lengths[out] if out is not None else 0)
+                    bins[low] = [i for i in bins[low] if i not in taken] + ([out] if out is not None else [])
+                    bins[full] = [i for i in bins[full] if i != out] + taken
+                    fill[low], fill[full] = fill[low] - moved, fill[full] + moved
+                    shifted, used = True, used - (not bins[low])
+        if not shifted:
+            break
     return [b for b in bins if b]
 
 
@@ -105,16 +111,27 @@ def _tokenizer(name: str, vocabulary):
     return _words[name]
 
 
+def _stem(word: bytes) -> bytes:
+    """``word`` without a full stop or comma after a letter or digit, which the split
+    pattern takes as a word of its own."""
+    return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else word
+
+
 def encode_words(text: str, encoder, known: dict[bytes, bytes]) -> bytes:
     """The ids of a text as little-endian 32-bit integers. The vocabulary drops white
     space and lower-cases, so words are encoded one by one and remembered."""
     words = text.encode().lower().split()
-    missing = list({w for w in words if w not in known})
+    missing = {w for w in words if w not in known}
     if len(known) + len(missing) > REMEMBERED:
         known.clear()
-        missing = list(set(words))
-    for word, found in zip(missing, encoder.encode_batch([w.decode() for w in missing], add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+        missing = set(words)
+    if missing:
+        new = [w for w in {*map(_stem, missing), b".", b","} if w not in known]
+        for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in missing:
+            if word not in known:
+                known[word] = known[word[:-1]] + known[word[-1:]]
     return b"".join(map(known.__getitem__, words))
 
 
