@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -96,6 +97,7 @@ def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> li
     return [b for b in bins if b]
 
 
+_PUNCTUATION = string.punctuation.encode()
 _words: dict[str, tuple] = {}
 
 
@@ -112,26 +114,28 @@ def _tokenizer(name: str, vocabulary):
 
 
 def _stem(word: bytes) -> bytes:
-    """``word`` without a full stop or comma after a letter or digit, which the split
+    """``word`` without the punctuation after its last letter or digit, which the split
     pattern takes as a word of its own."""
-    return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalnum() else word
+    stem = word.rstrip(_PUNCTUATION)
+    return stem if stem and stem.decode()[-1].lower()[-1].isalnum() else word
 
 
 def encode_words(text: str, encoder, known: dict[bytes, bytes]) -> bytes:
     """The ids of a text as little-endian 32-bit integers. The vocabulary drops white
     space and lower-cases, so words are encoded one by one and remembered."""
     words = text.encode().lower().split()
-    missing = {w for w in words if w not in known}
+    missing = set(words).difference(known)
     if len(known) + len(missing) > REMEMBERED:
         known.clear()
         missing = set(words)
     if missing:
-        new = [w for w in {*map(_stem, missing), b".", b","} if w not in known]
+        stems = {word: _stem(word) for word in missing}
+        new = list({*stems.values(), *(word[len(stem):] for word, stem in stems.items() if stem != word)}.difference(known))
         for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
-        for word in missing:
-            if word not in known:
-                known[word] = known[word[:-1]] + known[word[-1:]]
+        for word, stem in stems.items():
+            if stem != word:
+                known[word] = known[stem] + known[word[len(stem):]]
     return b"".join(map(known.__getitem__, words))
 
 
