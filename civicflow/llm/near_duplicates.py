@@ -264,7 +264,8 @@ def one_of_each(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_i
     """The rows of ``docs`` with the lowest id of each class, once each, and the rows
     without an id."""
     kept = near_duplicate_classes(docs, least, id_col, text_col).where("doc_id = class_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+    once = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return once.union(docs.where(F.col(id_col).isNull()))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

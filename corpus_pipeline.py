@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The same documents without lines that many sites share."""
-    return _measured(site_lines.remove_boilerplate(docs).select(docs.columns))
+    return _measured(site_lines.remove_boilerplate(docs).drop("removed_lines"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
