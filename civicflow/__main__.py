@@ -7,7 +7,7 @@ versioned stores under ``--publish`` and prints one line per export.
 from __future__ import annotations
 
 import argparse
-from datetime import date
+from datetime import date, datetime, timezone
 
 from civicflow.plans.params import RunParams
 
@@ -18,8 +18,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="build and publish all four marts")
     refresh.add_argument("--tables", required=True, help="folder of landed <table>.parquet files")
     refresh.add_argument("--publish", required=True, help="root of the versioned dataset and feed stores")
-    refresh.add_argument("--run-date", default=None, help="run date YYYY-MM-DD (default: the configured one)")
-    refresh.add_argument("--as-of", default=None, help="publish time 'YYYY-MM-DD HH:MM:SS' in UTC")
+    refresh.add_argument("--run-date", default=None, help="run date YYYY-MM-DD (default: the date of the publish time)")
+    refresh.add_argument("--as-of", default=None, help="publish time 'YYYY-MM-DD HH:MM:SS' in UTC (default: now)")
+    refresh.add_argument("--mart", action="append", help="publish only this mart (may be repeated)")
     refresh.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
 
@@ -31,11 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    params = RunParams()
-    if args.run_date or args.as_of:
-        params = RunParams(run_date=date.fromisoformat(args.run_date) if args.run_date else params.run_date,
-                           as_of=args.as_of or params.as_of)
-    for row in weekly_refresh(spark, args.tables, args.publish, params).collect():
+    as_of = args.as_of or datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    params = RunParams(run_date=date.fromisoformat(args.run_date or as_of[:10]), as_of=as_of)
+    for row in weekly_refresh(spark, args.tables, args.publish, params, marts=args.mart).collect():
         print(f"{row['mart']}\t{row['target']}\t{row['rows']}")
     return 0
 

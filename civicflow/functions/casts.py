@@ -31,7 +31,8 @@ def decimal_to_int(text: Column) -> Column:
     exponent = exp_text.try_cast("long")
     zero = F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1).rlike(r"^[0.]+\z")
     vanishing = exp_text.startswith("-") & (exponent.isNull() | (exponent < -(F.length(int_digits) + 1)))
-    rounded = F.round(text.try_cast("decimal(38,18)"), 0).try_cast("int")
+    cut = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")  # else the cast rounds a first time
+    rounded = F.round(cut.try_cast("decimal(38,18)"), 0).try_cast("int")
     return F.when(is_decimal_text(text), F.when(zero | vanishing, F.lit(0)).otherwise(rounded))
 
 
@@ -67,7 +68,9 @@ def date_prefix(col: Column) -> Column:
 
 
 # An explicit UTC offset at the end of a date-time text: Z, +hh, +hh:mm or +hhmm.
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+_ZONED_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+               r" ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
+_PLAIN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -75,15 +78,16 @@ def to_utc_naive(col: Column, strict: bool = True) -> Column:
     """UTC wall-clock time (``timestamp_ntz``) of ISO-8601 text.
 
     An offset (``Z``, ``+hh``, ``+hh:mm``, ``+hhmm``) is applied; text without one is
-    taken as UTC; ``T`` or a space separates date and time. Invalid text is NULL when
+    taken as UTC, if it is nothing but a date and a time; ``T`` or a space separates
+    them. Invalid text is NULL when
     lenient and an error when strict. The session time zone plays no part: zoned
     text goes through its absolute instant (epoch microseconds), unzoned text is read
     as a wall-clock time directly. Each parse runs once per value.
     """
-    zoned = col.contains(":") & col.rlike(_ZONE_SUFFIX)
+    zoned = col.rlike(_ZONED_TIME)
     instant = F.unix_micros(col.try_cast("timestamp"))
     from_instant = F.timestamp_add("MICROSECOND", instant, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
-    utc = F.when(zoned, from_instant).otherwise(col.try_cast("timestamp_ntz"))
+    utc = F.when(zoned, from_instant).otherwise(F.when(col.rlike(_PLAIN_TIME), col.try_cast("timestamp_ntz")))
     if not strict:
         return utc
     failure = F.raise_error(F.concat(F.lit("not a valid time: "), col)).cast("timestamp_ntz")

@@ -17,14 +17,23 @@ from pyspark.sql import types as T
 from civicflow.functions.casts import decimal_to_int, is_decimal_text, json_double
 
 
+_END = "__end"
+
+
 def text_struct(keys: list[str]) -> T.StructType:
     """Struct schema with one string leaf per top-level key."""
     return T.StructType([T.StructField(k, T.StringType(), True) for k in keys])
 
 
 def parse_object(col: Column, keys: list[str]) -> Column:
-    """Parse JSON object text once into a struct of string leaves for ``keys``."""
-    return F.from_json(col, text_struct(keys))
+    """Parse JSON object text once into a struct of string leaves for ``keys``.
+
+    The text is read as the first element of an array whose second one marks its end, so
+    only one complete object in double quotes, with nothing after it, gives a value.
+    """
+    pair = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_END}":"1"}}]')),
+                       T.ArrayType(text_struct([*keys, _END])), {"allowSingleQuotes": "false"})
+    return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))[_END] == "1"), F.get(pair, F.lit(0)))
 
 
 def nested_text(parent_text: Column, key: str) -> Column:
@@ -60,13 +69,12 @@ def amount_or_sum(amount_text: Column, items_text: Column, item_key: str = "Amou
 def object_problem(col: Column) -> Column:
     """Why JSON object text cannot be used: 'null', 'empty', 'malformed', or NULL if fine.
 
-    Truncated text, bare values and top-level arrays are malformed: only a complete
-    JSON object has a list of outermost keys.
+    Truncated text, bare values, top-level arrays and text after the object are malformed.
     """
     blank = F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "") == ""
     return (F.when(col.isNull(), "null")
             .when(blank, "empty")
-            .when(F.json_object_keys(col).isNull(), "malformed"))
+            .when(parse_object(col, []).isNull(), "malformed"))
 
 
 __all__ = ["text_struct", "parse_object", "nested_text", "first_present", "first_int",

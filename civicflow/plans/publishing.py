@@ -16,7 +16,7 @@ from civicflow.plans import disclosures, jobs, restaurants, waitlists
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import (CheckFailed, Published, feed_store, publish_dataset, publish_feed,
+from civicflow.sinks.publish import (CheckFailed, Published, SchemaChangeError, feed_store, publish_dataset, publish_feed,
                                      read_published, read_table_version, repeated_keys, replace_table)
 from civicflow.sinks.writers import written_once
 from civicflow.sources.files import has_published, read_prior_snapshot
@@ -104,14 +104,14 @@ select * from (values ('school_waitlists', 'id_present'), ('school_waitlists', '
 
 
 def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunParams = DEFAULT,
-                   concurrency: int = 4) -> DataFrame:
-    """Build and publish all four marts with one shared ``as_of``.
+                   concurrency: int = 4, marts: list[str] | None = None) -> DataFrame:
+    """Build and publish the four marts, or those named, with one shared ``as_of``.
 
     The marts are independent, so they are built and published concurrently (Spark
     runs jobs submitted from several threads side by side). Returns one row per export
     (mart, target, rows), the row count observed while writing. A mart whose enforced
     checks fail (NULL or repeated ids in the openings feed, conflicting prior waitlist
-    rows) is not published and has no row; its last committed version stays readable
+    rows), or whose published column types would change, is not published and has no row; its last committed version stays readable
     and the other marts still publish.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -158,8 +158,20 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
             return [("city_jobs", "dataset",
                      publish_dataset(mart, publish_root, "city_jobs", "id", checks=repeated_keys(mart, "id")).rows)]
 
+    jobs_by_mart = {OPEN_RESTAURANTS: openings, "school_waitlists": school_waitlists,
+                    "disclosure_holdings": holdings, "city_jobs": city_jobs}
+    unknown = set(marts or ()) - set(jobs_by_mart)
+    if unknown:
+        raise ValueError(f"no such mart: {', '.join(sorted(unknown))}")
+
+    def publish(job) -> list[tuple[str, str, int]]:
+        try:
+            return job()
+        except SchemaChangeError:  # nothing was written; the other marts go on
+            return []
+
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        futures = [pool.submit(f) for f in (openings, school_waitlists, holdings, city_jobs)]
+        futures = [pool.submit(publish, job) for name, job in jobs_by_mart.items() if not marts or name in marts]
         rows = [row for f in futures for row in f.result()]
     return spark.createDataFrame(rows, "mart string, target string, rows bigint")
 
@@ -193,37 +205,3 @@ def disclosure_landing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 DISCLOSURE_LANDING_SQL = "select * from disclosure_items"
-
-
-NOT_NULL_CHECK_SQL = f"""
-select * from (
-  select 'stage_businesses' as relation, 'uniqueid' as "column", count(*) filter (where uniqueid is null) as null_rows
-  from ({restaurants.STAGE_BUSINESSES_SQL}) b
-  union all select 'stage_inspections', 'business_name', count(*) filter (where business_name is null)
-  from ({restaurants.STAGE_INSPECTIONS_SQL}) i
-  union all select 'open_restaurants', 'id', count(*) filter (where id is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
-  union all select 'open_restaurants', 'name', count(*) filter (where name is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
-  union all select 'open_restaurants', 'lat', count(*) filter (where lat is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
-  union all select 'open_restaurants', 'lng', count(*) filter (where lng is null) from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
-  union all select 'business_locations', 'dba_name', count(*) filter (where dba_name is null) from business_locations
-  union all select 'restaurant_inspections', 'dba', count(*) filter (where dba is null) from restaurant_inspections
-) t where null_rows > 0
-"""
-
-UNIQUENESS_CHECK_SQL = f"""
-select 'open_restaurants' as relation, id as key_value, count(*) as "rows"
-from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o where id is not null group by id having count(*) > 1
-union all
-select 'disclosure_holdings', transaction_id, count(*) from ({disclosures.DISCLOSURE_HOLDINGS_DATASET_SQL}) h
-where transaction_id is not null group by transaction_id having count(*) > 1
-union all
-select 'city_jobs', id, count(*) from ({jobs.CITY_JOBS_DATASET_SQL}) j where id is not null group by id having count(*) > 1
-"""
-
-REFRESH_ROW_COUNTS_SQL = f"""
-select 'open_restaurants' as mart, 'feed' as target, count(*) as "rows" from ({restaurants.OPEN_RESTAURANTS_FEED_SQL}) o
-union all select 'school_waitlists', 'dataset', count(*) from ({waitlists.SCHOOL_WAITLISTS_PUBLISH_SQL}) w
-union all select 'school_waitlists', 'feed', count(*) from ({waitlists.SCHOOL_WAITLISTS_PUBLISH_SQL}) w
-union all select 'disclosure_holdings', 'dataset', count(*) from ({disclosures.DISCLOSURE_HOLDINGS_DATASET_SQL}) h
-union all select 'city_jobs', 'dataset', count(*) from ({jobs.CITY_JOBS_DATASET_SQL}) j
-"""

@@ -36,12 +36,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
-    This is ``spark.checkpoint.dir`` as the cluster names it. Only when the session
-    has none (a local run or a test) is a fresh private folder created and set.
+    This is ``spark.checkpoint.dir`` as the cluster names it. A local session that has
+    none gets a fresh private folder; on a cluster, where executors would not share it,
+    a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="civicflow-"))
         root = sc.getCheckpointDir()
     return root
@@ -55,6 +58,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its (Hadoop-compatible) file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -107,14 +107,11 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, latest.path(store.root, "csv"), latest.schema)
 
 
-def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int = 2_000_000,
-                 checks: dict | None = None) -> Published:
+def publish_feed(df: DataFrame, root: str, name: str, checks: dict | None = None) -> Published:
     """Publish ``feeds/<name>.json``, one JSON array with explicit nulls, in a new version.
 
-    A feed is one file, written by one task. Feeds are bounded by construction (recent
-    openings, one week's waitlists), and the size is checked: beyond
-    ``max_single_file_rows`` rows every partition writes its own valid array file
-    instead. Pass a materialised DataFrame: it is counted before it is written.
+    A feed is one file whatever its size, written row by row by one task. Pass a
+    materialised DataFrame: it is counted before it is written.
     """
     store = feed_store(df.sparkSession, root, name)
     latest = store.latest()
@@ -125,13 +122,9 @@ def publish_feed(df: DataFrame, root: str, name: str, max_single_file_rows: int
     version = store.next_version(latest)
     data_dir = store.new_data_dir(version)
     rel = f"{data_dir}/feeds/{name}.json"
-    n = df.count()
-    if n <= max_single_file_rows:
-        scratch = store.data_path(data_dir, f"_writing_{name}")
-        rows = write_json_array(df, scratch, single_file=True, rows=n)
-        promote_single_file(df.sparkSession, scratch, store.data_path(data_dir, f"feeds/{name}.json"))
-    else:
-        rows = write_json_array(df, store.data_path(data_dir, f"feeds/{name}.json"), single_file=False, rows=n)
+    scratch = store.data_path(data_dir, f"_writing_{name}")
+    rows = write_json_array(df, scratch, single_file=True, rows=df.count())
+    promote_single_file(df.sparkSession, scratch, store.data_path(data_dir, f"feeds/{name}.json"))
     commit = store.commit(version, name, df.schema, {"feed": rel}, rows, checks=checks)
     return Published(commit, rows)
 

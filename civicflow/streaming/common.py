@@ -8,16 +8,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from civicflow.session import is_folder
 from civicflow.sinks.publish import read_table_version, replace_table, table_store
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` (or ``<name>*.parquet`` parts)
-    landing in ``folder``. The schema is taken from the files once, up front."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the table ``<name>.parquet`` in ``folder``: the part files that land in it
+    if it is a folder, else the one file. The schema is taken from the table once, up
+    front. A batch takes every file that has landed, unless a number is given."""
+    path = os.path.join(folder, f"{name}.parquet")
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def run_available(query: StreamingQuery) -> None:

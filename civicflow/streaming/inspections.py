@@ -10,7 +10,7 @@ from civicflow.functions import address_key, date_prefix, name_key
 from civicflow.operators.filters import lookback_start, text_date_window, within_last_days, within_lookback
 from civicflow.operators.joins import link_records
 from civicflow.plans.params import DEFAULT, RunParams
-from civicflow.plans.restaurants import OPEN_RESTAURANTS_FEED_SQL, located_businesses
+from civicflow.plans.restaurants import located_businesses
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import read_table_version
 from civicflow.streaming.common import (batch_merger, checkpoint_of, run_available, run_until_caught_up, table_stream,
@@ -82,19 +82,3 @@ def stream_new_openings(spark: SparkSession, tables: str) -> DataFrame:
     registry = read_table(spark, tables, "business_locations")
     run_available(start_first_inspections(table_stream(spark, tables, "restaurant_inspections"), work, registry))
     return read_table_version(spark, work, "open_restaurants")
-
-
-STREAM_FIRST_INSPECTIONS_SQL = """
-select lower(trim(dba)) as name_key,
-       trim(regexp_replace(regexp_replace(regexp_replace(lower(street_address_clean), '\\.', '', 'g'),
-            '\\b(street|str)\\b', 'st', 'g'),
-            '[ \\t\\n\\r\\f]+(ste|suite|unit|fl|floor|rm|room|#)[ \\t\\n\\r\\f]*\\w+[ \\t\\n\\r\\f]*$', '', 'g')) as addr_key,
-       min(d) as first_inspected, count(distinct inspection_id) as inspections
-from (select *, case when regexp_full_match(inspection_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?')
-                     then try_cast(substr(inspection_date, 1, 10) as date) end as d
-      from restaurant_inspections) t
-where dba is not null and d between date '2025-08-08' and date '2026-08-15'
-group by 1, 2
-"""
-
-STREAM_NEW_OPENINGS_SQL = OPEN_RESTAURANTS_FEED_SQL

@@ -2,6 +2,8 @@
 restart or a replayed micro-batch never counts a row twice. Rows are made up."""
 
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -30,16 +32,16 @@ WAVES = [
 
 
 def test_first_inspections_restart_and_order(spark, scratch):
-    src = f"{scratch}/src"
+    src = f"{scratch}/rows.parquet"
     work = f"{scratch}/work"
     for i, rows in enumerate(WAVES[:2]):
         spark.createDataFrame(rows, INSPECTION_SCHEMA).coalesce(1).write.parquet(f"{scratch}/w{i}")
         for p in spark.read.format("binaryFile").load(f"{scratch}/w{i}/*.parquet").select("path").collect():
             spark.read.parquet(p.path).write.mode("append").parquet(src)
-    run_available(start_first_inspections(table_stream(spark, src, "part-"), work))
+    run_available(start_first_inspections(table_stream(spark, scratch, "rows"), work))
     spark.createDataFrame(WAVES[2], INSPECTION_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    run_available(start_first_inspections(table_stream(spark, src, "part-"), work))
-    run_available(start_first_inspections(table_stream(spark, src, "part-"), work))
+    run_available(start_first_inspections(table_stream(spark, scratch, "rows"), work))
+    run_available(start_first_inspections(table_stream(spark, scratch, "rows"), work))
     got = {(r["name_key"], r["addr_key"]): (r["first_inspected"], r["inspections"])
            for r in read_table_version(spark, work, "first_inspections").collect()}
     every = spark.createDataFrame([r for w in WAVES for r in w], INSPECTION_SCHEMA)
@@ -61,16 +63,16 @@ def test_replayed_batch_is_not_applied_twice(spark, scratch):
 
 
 def test_postings_upsert_one_row_per_id(spark, scratch):
-    src = f"{scratch}/src"
+    src = f"{scratch}/rows.parquet"
     rows = [("1", "A", "R", "2026-08-01T00:00:00Z", {"label": "Ports"},
              [{"fieldLabel": "Job Code and Title", "valueLabel": "0931-X"},
               {"fieldLabel": "Fill Type", "valueLabel": "Permanent Exempt"}]),
             ("2", "B", "R", None, None, [{"fieldLabel": "Fill Type", "valueLabel": "Permanent Exempt"},
                                          {"fieldLabel": "Job Code and Title", "valueLabel": "1042-Y"}])]
     spark.createDataFrame(rows, JOB_POSTING_SCHEMA).write.mode("append").parquet(src)
-    run_available(start_postings_upsert(table_stream(spark, src, "part-"), f"{scratch}/work"))
+    run_available(start_postings_upsert(table_stream(spark, scratch, "rows"), f"{scratch}/work"))
     spark.createDataFrame(rows[:1], JOB_POSTING_SCHEMA).write.mode("append").parquet(src)
-    run_available(start_postings_upsert(table_stream(spark, src, "part-"), f"{scratch}/work"))
+    run_available(start_postings_upsert(table_stream(spark, scratch, "rows"), f"{scratch}/work"))
     got = read_table_version(spark, f"{scratch}/work", "city_jobs")
     assert sorted(r["id"] for r in got.collect()) == ["1", "2"]
     expected = city_jobs(spark.createDataFrame(rows, JOB_POSTING_SCHEMA))
@@ -84,14 +86,14 @@ def test_upsert_replaces_changed_rows(spark):
 
 
 def test_disclosure_stream_emits_each_distinct_row_once(spark, scratch):
-    src = f"{scratch}/src"
+    src = f"{scratch}/rows.parquet"
     item = ("x1", "f1", "Doe, Jane", "Dept", "Pos", "ScheduleD", 2025, "2025-03-01T00:00:00Z",
             "2025-01-01T00:00:00-07:00", "2025-12-31T00:00:00", False, None, '{"NameOfSource":"Club"}')
     other = item[:-1] + ('{"NameOfSource":"Other"}',)
     spark.createDataFrame([item, item], DISCLOSURE_ITEM_SCHEMA).write.mode("append").parquet(src)
-    run_available(start_disclosure_dedupe(table_stream(spark, src, "part-"), f"{scratch}/work"))
+    run_available(start_disclosure_dedupe(table_stream(spark, scratch, "rows"), f"{scratch}/work"))
     spark.createDataFrame([item, other], DISCLOSURE_ITEM_SCHEMA).write.mode("append").parquet(src)
-    run_available(start_disclosure_dedupe(table_stream(spark, src, "part-"), f"{scratch}/work"))
+    run_available(start_disclosure_dedupe(table_stream(spark, scratch, "rows"), f"{scratch}/work"))
     got = spark.read.parquet(f"{scratch}/work/disclosures")
     assert got.count() == 2
     assert got.filter(F.col("period_start") == F.lit("2025-01-01 07:00:00").cast("timestamp_ntz")).count() == 2
@@ -129,12 +131,28 @@ def test_openings_stream_over_shuffled_files_equals_batch(spark, scratch):
     tables = tables_dir("sf0.01")
     inspections = read_table(spark, tables, "restaurant_inspections")
     registry = read_table(spark, tables, "business_locations")
-    src = f"{scratch}/landing"
+    src = f"{scratch}/rows.parquet"
     (inspections.withColumn("__bucket", F.abs(F.xxhash64("inspection_id", "inspection_date")) % 6)
      .repartition(6, "__bucket").drop("__bucket").write.parquet(src))
     work = f"{scratch}/work"
-    run_available(start_first_inspections(table_stream(spark, src, "part-"), work, registry))
+    run_available(start_first_inspections(table_stream(spark, scratch, "rows"), work, registry))
     streamed = read_table_version(spark, work, "open_restaurants")
     batch = open_restaurants(registry, inspections)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_reads_only_its_own_table(spark, scratch):
+    rows = spark.createDataFrame([("1", "a")], "id string, v string").coalesce(1)
+    for name in ("rows.parquet", "rows_old.parquet"):  # folders of part files
+        rows.write.parquet(f"{scratch}/{name}")
+    single = f"{scratch}/single"
+    part = spark.read.format("binaryFile").load(f"{scratch}/rows.parquet/*.parquet").first()["path"]
+    os.makedirs(single)
+    for name in ("rows.parquet", "rows_old.parquet"):  # the same tables as single files
+        shutil.copy(part.removeprefix("file:"), f"{single}/{name}")
+    for folder in (scratch, single):
+        query = (table_stream(spark, folder, "rows").writeStream.format("parquet").trigger(availableNow=True)
+                 .option("checkpointLocation", f"{folder}/log").start(f"{folder}/out"))
+        run_available(query)
+        assert spark.read.parquet(f"{folder}/out").count() == 1
