@@ -243,6 +243,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
         links = found if links is None else links.union(found)
         taken = tried.join(found, ["doc", "head"]).select("band", "value", "doc", F.col("head").alias("star")).union(
             heads.select("band", "value", "head", "head"))
+        taken = stored(taken, "stars")
         placed = taken if placed is None else placed.union(taken)
         waiting = stored(tried.join(found, ["doc", "head"], "left_anti").select("doc", "band", "value", "rank"), "buckets")
         before, left = left, waiting.count()
@@ -250,8 +251,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
             break
     waiting = waiting.select("band", "value", "doc", F.col("doc").alias("star"))
     members = placed.union(waiting).join(waiting.select("band", "value").distinct(), ["band", "value"], "left_semi")
-    alike = stored(_alike(waiting.join(sketches, "doc"), members.join(sketches, "doc"), least), "alike")
-    links = links.union(_verified(alike, texts, weights, least))
+    waiting, members = (stored(rows.join(sketches, "doc"), "sketches") for rows in (waiting, members))
+    alike = stored(_alike(waiting, members, least), "alike")
+    links = links.union(stored(_verified(alike, texts, weights, least), "links"))
 
     # equal texts hang on the lowest id among them; rows that share an id link their texts
     own = signed.join(distinct.select("h1", "h2", "doc"), ["h1", "h2"]).select("doc_id", "doc").distinct()
