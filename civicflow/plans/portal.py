@@ -64,13 +64,11 @@ def pull_portal(spark: SparkSession, clients: dict, landing_root: str, p: RunPar
     """
     return {
         "registry": read_open_data(spark, clients["registry"], BUSINESS_LOCATION_SCHEMA, landing_root, "registry",
-                                   select=REGISTRY_COLUMNS, where=registry_where(p), order="uniqueid",
-                                   max_rows=max_rows),
+                                   select=REGISTRY_COLUMNS, where=registry_where(p), max_rows=max_rows),
         "inspections": read_open_data(spark, clients["inspections"], INSPECTION_SCHEMA, landing_root,
-                                      "inspections", where=inspections_where(p), order="inspection_date",
-                                      max_rows=max_rows),
+                                      "inspections", where=inspections_where(p), max_rows=max_rows),
         "schools": read_open_data(spark, clients["schools"], SCHOOL_SCHEMA, landing_root, "schools",
-                                  where=SCHOOLS_WHERE, order="school", max_rows=max_rows),
+                                  where=SCHOOLS_WHERE, max_rows=max_rows),
     }
 
 

@@ -17,7 +17,7 @@ from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import (CheckFailed, Published, SchemaChangeError, feed_store, publish_dataset, publish_feed,
-                                     read_published, read_table_version, repeated_keys, replace_table)
+                                     read_published, read_table_version, refuse_type_changes, repeated_keys, replace_table)
 from civicflow.sinks.writers import written_once
 from civicflow.sources.files import has_published, read_prior_snapshot
 
@@ -142,6 +142,7 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
         with written_once(mart_plan, "school-waitlists-mart") as mart:
             violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, "school_waitlists")
                                                        .collect()]}
+            refuse_type_changes(mart, feed_store(spark, publish_root, waitlists.FEED_NAME), waitlists.FEED_NAME)
             return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists").rows),
                     ("school_waitlists", "feed",
                      publish_feed(mart, publish_root, "school_waitlists", checks=violations).rows)]

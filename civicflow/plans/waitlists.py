@@ -21,7 +21,7 @@ from civicflow.plans import sql_parts as q
 from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES
 from civicflow.plans.staging import COUNT_COLUMNS, stage_prior_waitlist, stage_schools, stage_waitlist
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import CheckFailed, feed_store, publish_dataset, publish_feed, read_published
+from civicflow.sinks.publish import CheckFailed, feed_store, publish_dataset, publish_feed, read_published, refuse_type_changes
 from civicflow.sinks.writers import written_once
 from civicflow.sources.files import SCHOOL_WAITLISTS_SCHEMA, has_published, read_prior_snapshot
 
@@ -80,6 +80,7 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
         # The feed has no id or name column, so its feed-contract violations are
         # recorded with the version rather than enforced.
         violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, FEED_NAME).collect()]}
+        refuse_type_changes(mart, feed_store(spark, publish_root, FEED_NAME), FEED_NAME)  # before either is written
         publish_dataset(mart, publish_root, FEED_NAME)
         published = publish_feed(mart, publish_root, FEED_NAME, checks=violations)
     return read_published(spark, feed_store(spark, publish_root, FEED_NAME), published.commit, "feed",

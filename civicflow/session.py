@@ -50,12 +50,11 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` on its (Hadoop-compatible) file system; none if
+    it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()] if fs.exists(hpath) else []
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

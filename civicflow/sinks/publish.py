@@ -51,6 +51,16 @@ def feed_store(spark: SparkSession, root: str, name: str) -> VersionedStore:
     return VersionedStore(spark, f"{root.rstrip('/')}/feeds/{name}")
 
 
+def refuse_type_changes(df: DataFrame, store: VersionedStore, name: str) -> Commit | None:
+    """Raise :class:`SchemaChangeError` if ``df`` would change a published column's type;
+    returns the last committed version."""
+    latest = store.latest()
+    changes = type_changes(latest.schema, df.schema, name) if latest else []
+    if changes:
+        raise SchemaChangeError(changes)
+    return latest
+
+
 def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None = None,
                     checks: dict | None = None) -> Published:
     """Create the dataset on first publish, else replace all of its rows.
@@ -60,11 +70,7 @@ def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None
     ``checks`` (results of data-quality checks) are recorded in the version's commit.
     """
     store = dataset_store(df.sparkSession, root, name)
-    latest = store.latest()
-    if latest is not None:
-        changes = type_changes(latest.schema, df.schema, name)
-        if changes:
-            raise SchemaChangeError(changes)
+    latest = refuse_type_changes(df, store, name)
     title = latest.title if latest else dataset_title(name)
     key = latest.primary_key if latest else primary_key
     version = store.next_version(latest)
@@ -110,22 +116,20 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 def publish_feed(df: DataFrame, root: str, name: str, checks: dict | None = None) -> Published:
     """Publish ``feeds/<name>.json``, one JSON array with explicit nulls, in a new version.
 
-    A feed is one file whatever its size, written row by row by one task. Pass a
+    A feed is one file whatever its size, written row by row by one task. The version also
+    holds its rows as Parquet, which a later run reads in parallel. Pass a
     materialised DataFrame: it is counted before it is written.
     """
     store = feed_store(df.sparkSession, root, name)
-    latest = store.latest()
-    if latest is not None:
-        changes = type_changes(latest.schema, df.schema, name)
-        if changes:
-            raise SchemaChangeError(changes)
+    latest = refuse_type_changes(df, store, name)
     version = store.next_version(latest)
     data_dir = store.new_data_dir(version)
     rel = f"{data_dir}/feeds/{name}.json"
     scratch = store.data_path(data_dir, f"_writing_{name}")
     rows = write_json_array(df, scratch, single_file=True, rows=df.count())
     promote_single_file(df.sparkSession, scratch, store.data_path(data_dir, f"feeds/{name}.json"))
-    commit = store.commit(version, name, df.schema, {"feed": rel}, rows, checks=checks)
+    df.write.parquet(store.data_path(data_dir, "rows"))
+    commit = store.commit(version, name, df.schema, {"feed": rel, "rows": f"{data_dir}/rows"}, rows, checks=checks)
     return Published(commit, rows)
 
 

@@ -14,11 +14,10 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from civicflow.session import path_exists
+from civicflow.session import folder_names
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -62,21 +61,14 @@ class VersionedStore:
     def commits_root(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> list[Commit]:
-        if not path_exists(self.spark, self.commits_root):
-            return []
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_root}/*").collect()
-        except AnalysisException:
-            return []
-        out = [Commit(r.version, r.name, r.title, r.primary_key, T.StructType.fromJson(json.loads(r.schema)),
-                      r.rows, json.loads(r.files), json.loads(r.checks) if r.checks else None)
-               for r in rows if r.version is not None]
-        return sorted(out, key=lambda c: c.version)
-
     def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        """The last committed version. Only its own record is read, however many there are."""
+        for name in sorted(folder_names(self.spark, self.commits_root), reverse=True):
+            r = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_root}/{name}").first()
+            if r is not None:  # else its record is still being written
+                return Commit(r.version, r.name, r.title, r.primary_key, T.StructType.fromJson(json.loads(r.schema)),
+                              r.rows, json.loads(r.files), json.loads(r.checks) if r.checks else None)
+        return None
 
     def next_version(self, latest: Commit | None = None) -> int:
         """The version after ``latest`` (read from the store when not given)."""

@@ -70,7 +70,7 @@ PRIOR_SCHEMA = T.StructType([
 def read_prior_snapshot(spark: SparkSession, publish_root: str, feed: str = "school_waitlists") -> DataFrame:
     """The prior snapshot: the last committed version of the published feed, staged.
 
-    The feed is read with the schema recorded when it was published. Before the
+    The rows are read from the Parquet copy in the feed's version. Before the
     first publish this is an empty table with the same columns and types. A version
     being written (not yet committed) is never visible.
     """
@@ -80,7 +80,7 @@ def read_prior_snapshot(spark: SparkSession, publish_root: str, feed: str = "sch
     latest = store.latest()
     if latest is None:
         return spark.createDataFrame([], PRIOR_SCHEMA)
-    return stage_prior_waitlist(read_json_array(spark, latest.path(store.root, "feed"), latest.schema))
+    return stage_prior_waitlist(spark.read.schema(latest.schema).parquet(latest.path(store.root, "rows")))
 
 
 def has_published(spark: SparkSession, publish_root: str, feed: str) -> bool:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import math
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +32,8 @@ from civicflow.sinks.publish import read_table_version, replace_table
 
 ship_by_value(sys.modules[__name__])
 
+#: The row identifier that every open-data dataset has.
+ROW_ID = ":id"
 BODY_SCHEMA = "slice long, seq long, start long, body string"
 
 
@@ -55,7 +58,6 @@ def _range_reader(client, page_size: int, items_key: str, request_of):
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for sl, start, end in zip(pdf["slice"], pdf["start"], pdf["end"]):
                 offset, seq = int(start), 0
                 while offset < end:
@@ -63,10 +65,9 @@ def _range_reader(client, page_size: int, items_key: str, request_of):
                     got = len(json.loads(body).get(items_key) or [])
                     if got == 0:
                         break
-                    out.append((int(sl), seq, offset, body))
+                    yield pd.DataFrame({"slice": [int(sl)], "seq": [seq], "start": [offset], "body": [body]})
                     offset += got
                     seq += 1
-            yield pd.DataFrame(out, columns=["slice", "seq", "start", "body"])
 
     return read
 
@@ -107,49 +108,45 @@ def read_numbered_pages(spark: SparkSession, client, item_schema: T.StructType,
 
     Pages are requested in parallel waves of ``max_concurrency`` (page 1 upwards) until a
     wave holds a page without a successor; pages after the first such page are ignored.
-    Each wave is landed as it arrives; only page numbers and flags reach the driver.
+    Each wave is landed as it arrives, all in one new table, which is read once the last
+    page is in; only the number of the last page reaches the driver.
     """
     params = dict(params or {})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for page in pdf["page"]:
                 body = client.fetch({**params, "currentPage": int(page)})
                 more = bool(json.loads(body).get(more_key))
-                out.append((int(page), more, body))
-            yield pd.DataFrame(out, columns=["page", "more", "body"])
+                yield pd.DataFrame({"page": [int(page)], "more": [more], "body": [body]})
 
-    last, wave, first_page = None, 0, 1
+    schema = "page long, more boolean, body string"
+    landed = f"{landing_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    last, first_page = None, 1
     while last is None:
         pages = spark.range(first_page, first_page + max_concurrency, numPartitions=max_concurrency)
-        fetched = pages.select(F.col("id").alias("page")).mapInPandas(read, "page long, more boolean, body string")
-        replace_table(fetched, landing_root, f"{name}_wave{wave}")
-        landed = read_table_version(spark, landing_root, f"{name}_wave{wave}")
-        final = landed.filter(~F.col("more")).agg(F.min("page")).first()[0]
-        if final is not None:
-            last = final
+        fetched = pages.select(F.col("id").alias("page")).mapInPandas(read, schema)
+        wave = f"{landed}/from={first_page}"
+        fetched.write.parquet(wave)
+        last = spark.read.schema(schema).parquet(wave).filter(~F.col("more")).agg(F.min("page")).first()[0]
         first_page += max_concurrency
-        wave += 1
-    bodies = None
-    for w in range(wave):
-        part = read_table_version(spark, landing_root, f"{name}_wave{w}").filter(F.col("page") <= last)
-        bodies = part if bodies is None else bodies.unionByName(part)
+    bodies = spark.read.schema(schema).parquet(landed).filter(F.col("page") <= last)
     return _explode_items(bodies, items_key, item_schema)
 
 
 def read_open_data(spark: SparkSession, client, item_schema: T.StructType, landing_root: str,
                    name: str = "rows", select: list[str] | None = None, where: str | None = None,
-                   order: str | None = None, max_rows: int | None = None, page_size: int = 1000,
+                   order: str = ROW_ID, max_rows: int | None = None, page_size: int = 1000,
                    max_concurrency: int = 8) -> DataFrame:
     """Every row of an open-data query, read in parallel offset slices.
 
     A count request comes first. With an explicit ``max_rows`` smaller than the number
-    of matches the read fails instead of silently truncating. Slices are requested in
-    a stable ``order`` so offsets do not overlap.
+    of matches the read fails instead of silently truncating. ``order`` must name a column
+    without repeated values: a service may order ties differently from one request to
+    the next, and slices would then lose rows.
     """
     select = select or [f.name for f in item_schema.fields]
-    base = {"select": select, "where": where, "order": order or select[0]}
+    base = {"select": select, "where": where, "order": order}
     counted = json.loads(client.fetch({**base, "select": ["count(*)"]}))
     total = int(counted[0]["count"]) if counted else 0
     if max_rows is not None and total > max_rows:

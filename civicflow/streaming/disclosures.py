@@ -14,10 +14,10 @@ from civicflow.streaming.common import checkpoint_of, run_available, run_until_c
 def staged_distinct(stream: DataFrame) -> DataFrame:
     """Staged items, each distinct row emitted once however often or late it repeats.
 
-    The de-duplication state holds one entry per distinct staged row (content
-    included), partitioned across the shuffle partitions.
+    The de-duplication state holds one digest per distinct staged row, partitioned
+    across the shuffle partitions. NULL and '' have different digests.
     """
-    return stream.select(
+    staged = stream.select(
         F.col("id").alias("transaction_id"), F.col("filingId").alias("filing_id"),
         F.col("filerName").alias("filer_name"), F.col("departmentName").alias("department"),
         F.col("positionName").alias("position"), F.col("templateName").alias("schedule_code"), "year",
@@ -25,7 +25,9 @@ def staged_distinct(stream: DataFrame) -> DataFrame:
         to_utc_naive(F.col("periodStart")).alias("period_start"),
         to_utc_naive(F.col("periodEnd")).alias("period_end"),
         F.col("isArchived").alias("is_archived"), F.col("isSuperceded").alias("is_superseded"),
-        "content").dropDuplicates()
+        "content")
+    digest = F.sha2(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in staged.columns))), 256)
+    return staged.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
 
 def start_disclosure_dedupe(stream: DataFrame, work_root: str, trigger: dict | None = None):
