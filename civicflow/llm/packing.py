@@ -23,6 +23,8 @@ GROUP_DOCUMENTS = 20_000
 PASSES, PARTNERS = 6, 40
 #: Distinct words that a worker remembers; the memory is emptied when full.
 REMEMBERED = 1_000_000
+#: Words that are encoded in one call.
+AT_ONCE = 200
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -109,10 +111,17 @@ def _tokenizer(name: str, vocabulary):
 
         encoder = Tokenizer.from_str(vocabulary.value)
         encoder.encode_special_tokens = True  # their strings in a text are ordinary text
-        _words[name] = encoder, {}
+        _words[name] = encoder, word_ends(encoder), {}
     return _words[name]
 
 
+def word_ends(encoder) -> np.ndarray:
+    """Which ids end a word."""
+    out = np.zeros(encoder.get_vocab_size(), bool)
+    out[[at for token, at in encoder.get_vocab().items() if token.endswith(encoder.model.end_of_word_suffix)]] = True
+    return out
+
+
 def _stem(word: bytes) -> bytes:
     """``word`` without the punctuation after its last letter or digit, which the split
     pattern takes as a word of its own."""
@@ -120,9 +129,30 @@ def _stem(word: bytes) -> bytes:
     return stem if stem and stem.decode()[-1].lower()[-1].isalnum() else word
 
 
-def encode_words(text: str, encoder, known: dict[bytes, bytes]) -> bytes:
+def _encode_new(words: list[bytes], encoder, ends: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids.
+
+    A word of letters has one id that ends a word, its last. So many are encoded as one
+    text and told apart by these ids; if their number isn't that of the words, each is
+    encoded on its own, as are words with other characters."""
+    texts = [word.decode() for word in words]
+    letters = [(word, text) for word, text in zip(words, texts) if text.isalpha()]
+    alone = [(word, text) for word, text in zip(words, texts) if not text.isalpha()]
+    runs = [letters[at:at + AT_ONCE] for at in range(0, len(letters), AT_ONCE)]
+    for run, found in zip(runs, encoder.encode_batch_fast([" ".join(text for _, text in run) for run in runs], add_special_tokens=False)):
+        ids = np.array(found.ids, "<u4")
+        data, at = ids.tobytes(), (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+        if len(at) == len(run):
+            yield from ((word, data[start:end]) for (word, _), start, end in zip(run, [0, *at], at))
+        else:
+            alone += run
+    for (word, _), found in zip(alone, encoder.encode_batch_fast([text for _, text in alone], add_special_tokens=False)):
+        yield word, np.array(found.ids, "<u4").tobytes()
+
+
+def encode_words(text: str, encoder, ends: np.ndarray, known: dict[bytes, bytes]) -> bytes:
     """The ids of a text as little-endian 32-bit integers. The vocabulary drops white
-    space and lower-cases, so words are encoded one by one and remembered."""
+    space and lower-cases, so words are encoded apart from their text and remembered."""
     words = text.encode().lower().split()
     missing = set(words).difference(known)
     if len(known) + len(missing) > REMEMBERED:
@@ -131,8 +161,7 @@ def encode_words(text: str, encoder, known: dict[bytes, bytes]) -> bytes:
     if missing:
         stems = {word: _stem(word) for word in missing}
         new = list({*stems.values(), *(word[len(stem):] for word, stem in stems.items() if stem != word)}.difference(known))
-        for word, found in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        known.update(_encode_new(new, encoder, ends))
         for word, stem in stems.items():
             if stem != word:
                 known[word] = known[stem] + known[word[len(stem):]]
@@ -150,11 +179,11 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, end_id: int = 1, capacit
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, known = _tokenizer(name, sent)
+        encoder, ends, known = _tokenizer(name, sent)
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                ids = encode_words(text, encoder, known) + end
+                ids = encode_words(text, encoder, ends, known) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((at, piece, start // 4, len(part) // 4, zlib.crc32(part)))
