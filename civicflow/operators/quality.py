@@ -4,21 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def count_nulls(df: DataFrame, checks: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """Rows of ``df`` that break each check, all counted in one pass.
+
+    ``checks`` holds ``(relation, column, broken)``, so relations staged from one source
+    can share its scan. Checks that no row breaks give no row. Columns: relation, column,
+    null_rows.
+    """
+    counts = df.agg(*[F.count_if(broken).alias(f"n{i}") for i, (_, _, broken) in enumerate(checks)])
+    found = F.array(*[F.struct(F.lit(relation).alias("relation"), F.lit(column).alias("column"), F.col(f"n{i}").alias("null_rows"))
+                      for i, (relation, column, _) in enumerate(checks)])
+    return counts.select(F.inline(found)).filter(F.col("null_rows") > 0)
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str], relation: str) -> DataFrame:
     """NULL counts per column, one aggregation pass; columns without NULLs give no row.
 
     NaN is a value, not NULL. Columns: relation, column, null_rows.
     """
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    stack = ", ".join(f"'{c}', `{c}`" for c in cols)
-    long = counts.selectExpr(f"stack({len(cols)}, {stack}) as (`column`, null_rows)")
-    return (long.filter(F.col("null_rows") > 0)
-            .select(F.lit(relation).alias("relation"), "column", F.col("null_rows").cast("bigint")))
+    return count_nulls(df, [(relation, c, F.col(c).isNull()) for c in cols])
 
 
 def check_unique(df: DataFrame, key: str, relation: str) -> DataFrame:

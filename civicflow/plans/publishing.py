@@ -9,12 +9,13 @@ what readers see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.operators.joins import conflicting_keys
-from civicflow.operators.quality import check_feed, check_not_null, check_unique, feed_gate
+from civicflow.operators.quality import check_feed, check_not_null, check_unique, count_nulls, feed_gate
 from civicflow.plans import disclosures, jobs, restaurants, waitlists
 from civicflow.plans.params import DEFAULT, RunParams
-from civicflow.plans.staging import stage_businesses, stage_disclosures, stage_inspections
+from civicflow.plans.staging import is_recent_business, is_recent_inspection, stage_disclosures
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import (CheckFailed, Published, SchemaChangeError, feed_store, publish_dataset, publish_feed,
                                      read_published, read_table_version, refuse_type_changes, repeated_keys, replace_table)
@@ -64,18 +65,15 @@ def not_null_check(spark: SparkSession, tables: str) -> DataFrame:
     """NULL counts of the declared not-null columns; an empty result passes."""
     registry = read_table(spark, tables, "business_locations")
     inspections = read_table(spark, tables, "restaurant_inspections")
-    reports = [
-        check_not_null(stage_businesses(registry), ["uniqueid"], "stage_businesses"),
-        check_not_null(stage_inspections(inspections), ["business_name"], "stage_inspections"),
-        check_not_null(restaurants.open_restaurants(registry, inspections), ["id", "name", "lat", "lng"],
-                       OPEN_RESTAURANTS),
-        check_not_null(registry, ["dba_name"], "business_locations"),
-        check_not_null(inspections, ["dba"], "restaurant_inspections"),
-    ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    # a source and what is staged from it are counted in one scan
+    businesses = count_nulls(registry, [
+        ("business_locations", "dba_name", F.col("dba_name").isNull()),
+        ("stage_businesses", "uniqueid", F.col("uniqueid").isNull() & is_recent_business(registry))])
+    inspected = count_nulls(inspections, [
+        ("restaurant_inspections", "dba", F.col("dba").isNull()),
+        ("stage_inspections", "business_name", F.col("dba").isNull() & is_recent_inspection())])
+    mart = check_not_null(restaurants.open_restaurants(registry, inspections), ["id", "name", "lat", "lng"], OPEN_RESTAURANTS)
+    return businesses.unionByName(inspected).unionByName(mart)
 
 
 def uniqueness_check(spark: SparkSession, tables: str) -> DataFrame:

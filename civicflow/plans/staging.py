@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions import (address_key, attribute, date_prefix, label_code, lenient_double,
@@ -26,13 +26,25 @@ def food_business_filter(raw: DataFrame, p: RunParams = DEFAULT):
                               p.food_industry_prefix)
 
 
+def is_recent_business(raw: DataFrame, run_date: date = DEFAULT.run_date,
+                       months: int = DEFAULT.business_lookback_months, p: RunParams = DEFAULT) -> Column:
+    """Whether a raw location is an active food business opened inside the lookback."""
+    window = text_date_window(F.col("dba_start_date"), lookback_start(run_date, months), run_date)
+    return window & food_business_filter(raw, p) & within_lookback(date_prefix(F.col("dba_start_date")), run_date, months)
+
+
+def is_recent_inspection(run_date: date = DEFAULT.run_date, months: int = DEFAULT.inspection_lookback_months) -> Column:
+    """Whether a raw inspection has a name and a date inside the lookback."""
+    window = text_date_window(F.col("inspection_date"), lookback_start(run_date, months), run_date)
+    return F.col("dba").isNotNull() & window & within_lookback(date_prefix(F.col("inspection_date")), run_date, months)
+
+
 def stage_businesses(raw: DataFrame, run_date: date = DEFAULT.run_date,
                      months: int = DEFAULT.business_lookback_months, p: RunParams = DEFAULT) -> DataFrame:
     """Recent, still-active food-business locations with opening date and coordinates."""
     opened = date_prefix(F.col("dba_start_date"))
     lng, lat = point_lng_lat(F.col("location"))
-    window = text_date_window(F.col("dba_start_date"), lookback_start(run_date, months), run_date)
-    return (raw.filter(window & food_business_filter(raw, p) & within_lookback(opened, run_date, months))
+    return (raw.filter(is_recent_business(raw, run_date, months, p))
             .select("uniqueid", "dba_name", "full_business_address", "city", "business_zip",
                     F.col("neighborhoods_analysis_boundaries").alias("neighborhood"),
                     opened.alias("opened_date"), lng.alias("lng"), lat.alias("lat")))
@@ -41,12 +53,10 @@ def stage_businesses(raw: DataFrame, run_date: date = DEFAULT.run_date,
 def stage_inspections(raw: DataFrame, run_date: date = DEFAULT.run_date,
                       months: int = DEFAULT.inspection_lookback_months) -> DataFrame:
     """Named inspections dated inside the lookback (future-dated junk dropped)."""
-    inspected = date_prefix(F.col("inspection_date"))
-    window = text_date_window(F.col("inspection_date"), lookback_start(run_date, months), run_date)
-    return (raw.filter(F.col("dba").isNotNull() & window & within_lookback(inspected, run_date, months))
+    return (raw.filter(is_recent_inspection(run_date, months))
             .select(F.col("dba").alias("business_name"),
                     F.col("street_address_clean").alias("business_address"),
-                    inspected.alias("inspection_date")))
+                    date_prefix(F.col("inspection_date")).alias("inspection_date")))
 
 
 def stage_schools(raw: DataFrame) -> DataFrame:
