@@ -145,6 +145,16 @@ def test_packing_round_trip(docs):
     assert got["sequence_id"].nunique() <= -(-got["length"].sum() // 256) + 1
 
 
+def test_words_encoded_together_keep_their_ids():
+    encoder = Tokenizer.from_file(WORDS)
+    encoder.encode_special_tokens = True
+    ends, known = packing.word_ends(encoder), {}
+    # the capital dotted I splits in two when lower-cased, so its whole group is encoded word by word
+    for text in [LONG, "plain İstanbul words", *("".join(rng.choice(list(" \n\t.,'stremvldabAB01éİſ漢\x1c\x85 🙂-</w>|"), 40)) for _ in range(1000))]:
+        want = np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert packing.encode_words(text, encoder, ends, known) == want
+
+
 def test_local_search_saves_a_bin():
     sizes = [4, 4, 3, 3, 3, 3]
     assert len(packing.best_fit(sizes, 10)) == 3 and len(packing.local_search(packing.best_fit(sizes, 10), sizes, 10)) == 2
