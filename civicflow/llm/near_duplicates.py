@@ -17,8 +17,8 @@ from civicflow.llm.tables import stored
 from civicflow.session import read_table
 
 SIMILARITY = 0.8
-#: Two texts with a similarity of 0.8 share a band with a probability of over 99.6 %.
-BANDS, ROWS = 8, 3
+#: Two texts with a similarity of 0.8 share a band with a probability of over 99.98 %.
+BANDS, ROWS = 12, 3
 #: Cells of a sketch, and how far its estimate may lie under a pair's similarity: five times its usual error.
 CELLS, SLACK = 512, 0.1
 #: Texts that a task compares with as many others by their sketches.
