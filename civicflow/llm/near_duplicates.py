@@ -163,11 +163,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> Data
     return pairs.join(texts, "doc").join(heads, "head").select("doc", "head", "text", "head_text").mapInPandas(verify, f"doc {kind}, head {kind}")
 
 
+def _apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets that hold texts of several classes, as far as ``links`` joins them:
+    each text with its class (``star``), and whether it ``waits`` to be compared with the
+    rest of the bucket. All do but those of the bucket's largest class."""
+    key = ["band", "value"]
+    classes = components(links.toDF("a", "b")).toDF("doc", "star")
+    members = stored(buckets.select(*key, "doc").join(classes, "doc", "left").select(*key, "doc", F.coalesce("star", "doc").alias("star")), "buckets")
+    main = members.groupBy(*key, "star").count().groupBy(key).agg(F.max(F.struct("count", "star"))["star"].alias("main"), F.count("*").alias("stars"))
+    return members.join(main.where("stars > 1"), key).select(*key, "doc", "star", (F.col("star") != F.col("main")).alias("waits"))
+
+
 def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
     """Pairs ``doc`` and ``head`` of a waiting text and a member of one of its buckets
-    whose sketches are alike. Of the members that one head (``star``) took, which are
-    linked already, a text is paired with the most alike. Large buckets are dealt out in
-    blocks against blocks, so a task holds two blocks."""
+    whose sketches are alike. Of the members of one class (``star``), which are linked
+    already, a text is paired with the most alike, and with none of its own class. Large
+    buckets are dealt out in blocks against blocks, so a task holds two blocks."""
     key = ["band", "value"]
     sizes = waiting.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("w")).join(
         members.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("m")), key)
@@ -183,9 +194,9 @@ def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
             a, b = cell[cell["waits"]], cell[~cell["waits"]]
             x, y = (np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, CELLS) for part in (a, b))
             found = [pd.DataFrame({"doc": a["doc"].iloc[:0], "head": b["doc"].iloc[:0]})]
-            for doc, own in zip(a["doc"], x):
+            for doc, star, own in zip(a["doc"], a["star"], x):
                 like = estimate(own, y)
-                near = np.flatnonzero((like >= least - SLACK) & (b["doc"].to_numpy() != doc))
+                near = np.flatnonzero((like >= least - SLACK) & (b["star"].to_numpy() != star))
                 near = near[np.argsort(-like[near], kind="stable")]
                 heads = b.iloc[near].drop_duplicates("star")["doc"]
                 if len(heads):
@@ -212,8 +223,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
 
     Equal texts are merged first. In each band's bucket one text, the one that shares
     most buckets with others, is compared with the rest. Those that differ elect the next
-    one as long as that links a tenth of them; the few left are then compared with all
-    of their bucket by sketches. So no bucket is paired out, and none is cut. NULL,
+    one as long as that links a tenth of them. Where a bucket still holds several classes,
+    all texts but those of the largest are then compared with all of the bucket by
+    sketches. So no bucket is paired out, and none is cut. NULL,
     empty and blank texts equal each other if their characters do. Rows without an id
     are left out; rows that share an id share a class.
     """
@@ -234,25 +246,19 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
 
     sketches = distinct.select("doc", "sketch").join(central.select("doc"), "doc", "left_semi")
 
-    links, placed, left = None, None, waiting.count()
+    links, left = None, waiting.count()
     while True:
         heads = waiting.groupBy("band", "value").agg(F.max(F.struct("rank", (-F.col("doc")).alias("low"))).alias("head")).select(
             "band", "value", (-F.col("head.low")).alias("head"))
         tried = waiting.join(heads, ["band", "value"]).where("doc <> head")
         found = stored(_verified(tried.select("doc", "head").distinct(), texts, weights, least), "links")
         links = found if links is None else links.union(found)
-        taken = tried.join(found, ["doc", "head"]).select("band", "value", "doc", F.col("head").alias("star")).union(
-            heads.select("band", "value", "head", "head"))
-        taken = stored(taken, "stars")
-        placed = taken if placed is None else placed.union(taken)
         waiting = stored(tried.join(found, ["doc", "head"], "left_anti").select("doc", "band", "value", "rank"), "buckets")
         before, left = left, waiting.count()
         if left > 0.9 * before or not left or found.isEmpty():
             break
-    waiting = waiting.select("band", "value", "doc", F.col("doc").alias("star"))
-    members = placed.union(waiting).join(waiting.select("band", "value").distinct(), ["band", "value"], "left_semi")
-    waiting, members = (stored(rows.join(sketches, "doc"), "sketches") for rows in (waiting, members))
-    alike = stored(_alike(waiting, members, least), "alike")
+    members = stored(_apart(buckets, links).join(sketches, "doc"), "sketches")
+    alike = stored(_alike(members.where("waits").drop("waits"), members.drop("waits"), least), "alike")
     links = links.union(stored(_verified(alike, texts, weights, least), "links"))
 
     # equal texts hang on the lowest id among them; rows that share an id link their texts

@@ -229,6 +229,21 @@ def test_near_duplicate_classes_equal_brute_force(spark, docs):
     assert kept.columns == docs.columns and sorted(i for i in ids if i is not None) == [0, 2, 3, 4, 5, 6, 7, 8, 11] and ids.count(None) == 2
 
 
+def test_copies_of_copies_share_a_class(spark):
+    draw, rows = np.random.default_rng(11), []
+    for family in range(40):
+        words = list(draw.choice(VOCABULARY, 150))
+        for copy in range(8):
+            rows.append((100 * family + copy, " ".join(words)))
+            for at in draw.integers(20 * copy, 20 * copy + 10, 2):  # only neighbours in this chain are similar
+                words[at] = "edit" + str(draw.integers(10**6))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    weights = near_duplicates.shingle_weights(frame)
+    each = [near_duplicates.weighted(t, weights) for _, t in rows]
+    assert all(near_duplicates.similarity(a, b) >= 0.8 for i, (a, b) in enumerate(zip(each, each[1:])) if i % 8 < 7)
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()} == {i: i - i % 100 for i, _ in rows}
+
+
 # Made-up identifiers; the card number is a well-known test number.
 PRIVATE = ["Mail a.b@x-y.org, or c@d.e.f@g.h now", "From 10.0.0.255 and 10.0.0.256, 1.2.3.4.5.6.7.8", "Card 4111 1111-1111 1111. Not 4111 1111 1111 1112 or 12345678901234567890",
            "Call +1 (171) 555-2028 or +12 34, 🙂 +49-30-1234567-", "@ + . 1 -", "7" * 5000, "a" * 5000 + "@"]
