@@ -21,6 +21,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 #: Cells of a sketch, and how far its estimate may lie under a pair's similarity: five times its usual error.
 CELLS, SLACK = 512, 0.1
+#: A sketch samples the weight of a shingle once in each such step; all weights are over twice as high.
+STEP = 0.25
 #: Texts that a task compares with as many others by their sketches.
 BLOCK = 2048
 #: Document frequencies are counted in this many hashed buckets, whatever the input.
@@ -92,14 +94,24 @@ def signatures(found: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.
     return out.view(np.int64)
 
 
-def sketch(found: np.ndarray) -> bytes:
-    """One byte of the least shingle in each of ``CELLS`` equal ranges of hashes; 0: none."""
-    edges = np.searchsorted(found, np.arange(CELLS, dtype=np.uint64) << np.uint64(55))
-    ends = np.append(edges[1:], len(found))
-    out = np.zeros(CELLS, np.uint8)
-    own = edges < ends
-    out[own] = 1 + found[edges[own]] % np.uint64(255)
-    return out.tobytes()
+def sketch(found: np.ndarray, weight: np.ndarray) -> bytes:
+    """One byte of the least sample in each of ``CELLS`` equal ranges of hashes; 0: none.
+
+    Each shingle has a sample at a random height within each ``STEP`` of its weight. Two
+    texts share those below the lower of their weights, so sketches are as alike as the
+    texts by their weighted similarity.
+    """
+    ends = np.cumsum(np.ceil(weight / STEP).astype(np.int64))
+    least = np.full(CELLS, 2**64 - 1, np.uint64)
+    for start in range(0, int(ends[-1]), 1 << 20):  # a long text in parts
+        at = np.arange(start, min(start + (1 << 20), int(ends[-1])))
+        owner = np.searchsorted(ends, at, "right")
+        level = at - np.where(owner > 0, ends[owner - 1], 0)
+        drawn = mix(found[owner] + (level + 1).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+        height = (level + (drawn & np.uint64(0xFFFFFFFF)).astype(float) * 2**-32) * STEP
+        drawn = drawn[height < weight[owner]]
+        np.minimum.at(least, (drawn >> np.uint64(55)).astype(np.int64), drawn)
+    return np.where(least == 2**64 - 1, 0, 1 + mix(least) % np.uint64(255)).astype(np.uint8).tobytes()
 
 
 def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -115,7 +127,6 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bands: list = [[] for _ in range(len(batch))]
-            sketches: list = [None] * len(batch)
             held, size = [], 0
 
             def flush():
@@ -130,19 +141,27 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
                 each = weighted(text, weights.value)
                 if len(each[0]):
                     held.append((at, each))
-                    sketches[at] = sketch(each[0])
                     size += len(each[0])
                 if size > 20_000:  # few enough to stay in the processor's cache
                     flush()
                     size = 0
             flush()
             out = batch.drop(columns="text")
-            out["bands"], out["sketch"] = bands, sketches
+            out["bands"] = bands
             yield out
 
     # 96 bits tell texts apart
     return rows.withColumns({"h1": F.xxhash64("text"), "h2": F.hash("text")}).mapInPandas(
-        sign, f"doc_id {kind}, h1 long, h2 int, bands array<long>, sketch binary")
+        sign, f"doc_id {kind}, h1 long, h2 int, bands array<long>")
+
+
+def _sketched(texts: DataFrame, weights) -> DataFrame:
+    """The sketch of each text."""
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc": batch["doc"], "sketch": [sketch(*weighted(text, weights.value)) for text in batch["text"]]})
+
+    return texts.select("doc", "text").mapInPandas(draw, f"doc {texts.schema['doc'].dataType.simpleString()}, sketch binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
@@ -234,7 +253,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(shingle_weights(rows))
     signed = stored(_sign(rows, weights), "signatures")
-    distinct = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("doc"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
+    distinct = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("doc"), F.any_value("bands").alias("bands"))
 
     buckets = distinct.select("doc", F.posexplode("bands").alias("band", "value"))
     sizes = buckets.groupBy("band", "value").count().where("count > 1")
@@ -244,8 +263,6 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
     texts = stored(rows.join(central.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.min("text").alias("text")).withColumnRenamed("doc_id", "doc"), "candidate-texts")
 
-    sketches = distinct.select("doc", "sketch").join(central.select("doc"), "doc", "left_semi")
-
     links, left = None, waiting.count()
     while True:
         heads = waiting.groupBy("band", "value").agg(F.max(F.struct("rank", (-F.col("doc")).alias("low"))).alias("head")).select(
@@ -257,7 +274,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
         before, left = left, waiting.count()
         if left > 0.9 * before or not left or found.isEmpty():
             break
-    members = stored(_apart(buckets, links).join(sketches, "doc"), "sketches")
+    members = stored(_apart(buckets, links), "buckets")
+    sketches = _sketched(texts.join(members.select("doc").distinct(), "doc", "left_semi"), weights)
+    members = stored(members.join(sketches, "doc"), "sketches")
     alike = stored(_alike(members.where("waits").drop("waits"), members.drop("waits"), least), "alike")
     links = links.union(stored(_verified(alike, texts, weights, least), "links"))
 

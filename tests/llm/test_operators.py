@@ -244,6 +244,18 @@ def test_copies_of_copies_share_a_class(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()} == {i: i - i % 100 for i, _ in rows}
 
 
+def test_sketches_estimate_the_weighted_similarity():
+    draw, off = np.random.default_rng(12), []
+    for own, times in [(40, 1)] * 40 + [(100, 5)] * 40:  # 100 rare shingles in common, others frequent; or the common ones repeated
+        found = np.unique(draw.integers(2**63, size=100 + 2 * own).astype(np.uint64) * np.uint64(2))
+        part = draw.permutation(np.repeat([0, 1, 2], [100, own, own]))
+        weight = np.where(part == 0, times * np.log(101), np.log(4) if times == 1 else np.log(101)).astype(np.float32)
+        a, b = ((found[part != other], weight[part != other]) for other in (2, 1))
+        like = near_duplicates.estimate(*(np.frombuffer(near_duplicates.sketch(*each), np.uint8) for each in (a, b)))
+        off.append(like - near_duplicates.similarity(a, b))
+    assert max(map(abs, off)) < near_duplicates.SLACK and abs(np.mean(off)) < 0.01
+
+
 # Made-up identifiers; the card number is a well-known test number.
 PRIVATE = ["Mail a.b@x-y.org, or c@d.e.f@g.h now", "From 10.0.0.255 and 10.0.0.256, 1.2.3.4.5.6.7.8", "Card 4111 1111-1111 1111. Not 4111 1111 1111 1112 or 12345678901234567890",
            "Call +1 (171) 555-2028 or +12 34, 🙂 +49-30-1234567-", "@ + . 1 -", "7" * 5000, "a" * 5000 + "@"]
