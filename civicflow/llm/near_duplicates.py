@@ -194,10 +194,10 @@ def _apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
-    """Pairs ``doc`` and ``head`` of a waiting text and a member of one of its buckets
-    whose sketches are alike. Of the members of one class (``star``), which are linked
-    already, a text is paired with the most alike, and with none of its own class. Large
-    buckets are dealt out in blocks against blocks, so a task holds two blocks."""
+    """For each waiting text (``doc``) and each other class (``star``) in one of its
+    buckets, the members whose sketches are like the text's (``heads``), the most alike
+    first. Large buckets are dealt out in blocks against blocks, so a task holds two
+    blocks, and a list is no longer than one."""
     key = ["band", "value"]
     sizes = waiting.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("w")).join(
         members.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("m")), key)
@@ -212,15 +212,13 @@ def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
         def pairs(cell: pd.DataFrame) -> pd.DataFrame:
             a, b = cell[cell["waits"]], cell[~cell["waits"]]
             x, y = (np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, CELLS) for part in (a, b))
-            found = [pd.DataFrame({"doc": a["doc"].iloc[:0], "head": b["doc"].iloc[:0]})]
+            found = []
             for doc, star, own in zip(a["doc"], a["star"], x):
                 like = estimate(own, y)
                 near = np.flatnonzero((like >= least - SLACK) & (b["star"].to_numpy() != star))
                 near = near[np.argsort(-like[near], kind="stable")]
-                heads = b.iloc[near].drop_duplicates("star")["doc"]
-                if len(heads):
-                    found.append(pd.DataFrame({"doc": doc, "head": heads}))
-            return pd.concat(found)
+                found += [(doc, other, heads.tolist()) for other, heads in b["doc"].iloc[near].groupby(b["star"].iloc[near])]
+            return pd.DataFrame(found, columns=["doc", "star", "heads"])
 
         rest = None
         for batch in batches:  # sorted by cell; the last cell may go on in the next batch
@@ -233,7 +231,23 @@ def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
             yield pairs(rest)
 
     return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "doc", "star", "sketch", "waits")
-            .mapInPandas(compare, f"doc {kind}, head {kind}").distinct())
+            .mapInPandas(compare, f"doc {kind}, star {kind}, heads array<{kind}>"))
+
+
+def _linked(alike: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
+    """A link of each text to each class with a similar member. The most alike is verified
+    first; where it fails the next ones are, twice as many each time, until one passes or
+    none is left."""
+    links, start, size = None, 1, 1
+    while True:
+        pairs = alike.select("doc", "star", F.explode(F.slice("heads", start, size)).alias("head"))
+        found = stored(_verified(pairs.select("doc", "head").distinct(), texts, weights, least), "links")
+        links = found if links is None else links.union(found)
+        start, size = start + size, 2 * size
+        passed = pairs.join(found, ["doc", "head"]).select("doc", "star").distinct()
+        alike = stored(alike.where(F.size("heads") >= start).join(passed, ["doc", "star"], "left_anti"), "alike")
+        if alike.isEmpty():
+            return links
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,7 +292,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
     sketches = _sketched(texts.join(members.select("doc").distinct(), "doc", "left_semi"), weights)
     members = stored(members.join(sketches, "doc"), "sketches")
     alike = stored(_alike(members.where("waits").drop("waits"), members.drop("waits"), least), "alike")
-    links = links.union(stored(_verified(alike, texts, weights, least), "links"))
+    links = links.union(_linked(alike, texts, weights, least))
 
     # equal texts hang on the lowest id among them; rows that share an id link their texts
     own = signed.join(distinct.select("h1", "h2", "doc"), ["h1", "h2"]).select("doc_id", "doc").distinct()

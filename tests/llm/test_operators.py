@@ -244,6 +244,22 @@ def test_copies_of_copies_share_a_class(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()} == {i: i - i % 100 for i, _ in rows}
 
 
+def test_a_text_joins_a_class_by_any_of_its_members(spark):
+    draw, rows = np.random.default_rng(13), [(10_000 + i, f"filler{i}") for i in range(1000)]
+    for family in range(30):
+        words, edits = list(draw.choice(VOCABULARY, 600)), draw.permutation(18) * 30 + 10
+        # the first text, one that is just similar to the last, six that just aren't, the last
+        for copy, own in enumerate([0, 5, 4, 4, 4, 4, 4, 4, 18]):
+            sites = set(draw.permutation(edits)[:own])
+            rows.append((100 * family + copy, " ".join(f"edit{family}at{i}" if i in sites else w for i, w in enumerate(words))))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    weights = near_duplicates.shingle_weights(frame)
+    first, second, third, last = (near_duplicates.weighted(dict(rows)[i], weights) for i in (0, 1, 2, 8))
+    assert near_duplicates.similarity(first, second) > near_duplicates.similarity(second, last) >= 0.8 > near_duplicates.similarity(third, last)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    assert got == {i: i if i >= 10_000 else i - i % 100 for i, _ in rows}
+
+
 def test_sketches_estimate_the_weighted_similarity():
     draw, off = np.random.default_rng(12), []
     for own, times in [(40, 1)] * 40 + [(100, 5)] * 40:  # 100 rare shingles in common, others frequent; or the common ones repeated
