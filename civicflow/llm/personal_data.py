@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,8 @@ from civicflow.session import read_table
 
 #: A term goes where it holds this share of the information in an identifier ...
 DISCLOSURE = 0.75
-#: ... and stands near it between this many different pairs of words.
+#: ... and stands in the identifier's documents between this many different pairs of words.
 SETTINGS = 3
-#: Characters on either side of an identifier in which terms count as near it.
-NEAR_CHARS = 100
-TERM = r"\p{L}{4,}"
 
 # Each pattern begins only where a match can, and never gives back what it took, so that
 # long runs of digits or letters are read once. \G is the end of the match before.
@@ -67,30 +66,47 @@ def with_identifiers(rows: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.withColumns({k: _spans(F.col(f"_{k}"), k) for k in PATTERNS}).drop(*(f"_{k}" for k in PATTERNS))
 
 
+def _masked(text: Column, parts: Column, kind: str, label: str) -> Column:
+    """``text`` with its valid matches replaced by ``label``."""
+    done = F.array_join(F.transform(parts, lambda p: F.concat(p["gap"], F.when(_valid(kind, p["found"]), F.lit(label)).otherwise(p["found"]))), "")
+    read = F.aggregate(parts, F.lit(0), lambda n, p: n + F.char_length(p["gap"]) + F.char_length(p["found"]))
+    return F.when(F.size(parts) > 0, F.concat(done, F.substring(text, read + 1, F.char_length(text)))).otherwise(text)
+
+
+def _generalised(rows: DataFrame, col: str, label: Callable[[str], str]) -> DataFrame:
+    """``rows`` with the identifiers in ``col`` replaced by the label of their kind."""
+    for kind, pattern in PATTERNS.items():
+        rows = rows.withColumn("_parts", _parts(F.col(col), F.lit(pattern), F.col(col).rlike(HINTS[kind])))
+        rows = rows.withColumn(col, _masked(F.col(col), F.col("_parts"), kind, label(kind)))
+    return rows.drop("_parts")
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The terms that give an identifier away, as a pattern for each document
-    (``doc_id`` and ``digest``) that holds the identifier.
+    (``doc_id`` and ``digest``) that holds the identifier. ``found`` has the identifiers of
+    each document (``entities``) and its text without them (``rest``).
 
-    For a term t near an identifier e, the pointwise mutual information of t and e over
-    all documents is set against the information in e. Terms that always stand between
+    For a term t and an identifier e that share documents, wherever they stand in them,
+    the pointwise mutual information of t and e over all documents is set against the
+    information in e. Terms that share a single document with e, or always stand between
     the same words, as in copies of one text, tell nothing.
     """
-    near = found.select("doc_id", "digest", F.sha2("value", 256).alias("entity"), F.split("near", r"[^\p{L}]+").alias("words"))
+    each = found.select("doc_id", "digest", "rest", F.explode("entities").alias("entity"))
+    known = stored(each.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= SETTINGS), "known-identifiers")
+    held = each.join(known, "entity").withColumn("words", F.split(F.lower("rest"), r"[^\p{L}]+"))
     # an identifier in a third of all documents is combined by task before the shuffle
-    known = near.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= SETTINGS)
-    terms = (near.join(known, "entity").select("*", F.posexplode("words").alias("i", "term")).where(F.col("term").rlike(f"^{TERM}$"))
-             .select("entity", "with_entity", "doc_id", "digest", F.lower("term").alias("term"),
-                     F.xxhash64(F.get("words", F.col("i") - 1), F.get("words", F.col("i") + 1)).alias("setting")))
-    both = (terms.groupBy("entity", "with_entity", "term", "setting").agg(F.count("*").alias("n"))
-            .groupBy("entity", "with_entity", "term").agg(F.sum("n").alias("with_both"), F.count("*").alias("settings"))
-            .where(F.col("settings") >= SETTINGS))
-    both = stored(both, "near-terms")
+    both = (held.select("entity", "with_entity", F.explode(F.array_distinct("words")).alias("term")).where("term <> ''")
+            .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both")).where("with_both > 1"))
+    both = stored(both, "shared-terms")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     counts = words.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("with_term"))
     every = docs.select(F.count("*").alias("every"))
     lost = F.log(F.greatest(F.col("with_term") / F.col("with_both"), F.lit(1.0))) / F.log(F.greatest(F.col("every") / F.col("with_entity"), F.lit(1.0)) + 1e-9)
-    reveal = both.join(counts, F.xxhash64("term") == F.col("hash")).join(F.broadcast(every)).where(1 - lost >= DISCLOSURE).select("entity", "term")
-    return (near.select("doc_id", "digest", "entity").distinct().join(reveal, "entity").groupBy("doc_id", "digest")
+    near = stored(both.join(counts, F.xxhash64("term") == F.col("hash")).join(F.broadcast(every)).where(1 - lost >= DISCLOSURE).select("entity", "term"), "near-terms")
+    settings = (held.select("entity", "words", F.posexplode("words").alias("i", "term")).select(
+        "entity", "term", F.xxhash64(F.get("words", F.col("i") - 1), F.get("words", F.col("i") + 1)).alias("setting")).join(near, ["entity", "term"]))
+    reveal = settings.distinct().groupBy("entity", "term").count().where(F.col("count") >= SETTINGS).select("entity", "term")
+    return (each.select("doc_id", "digest", "entity").distinct().join(reveal, "entity").groupBy("doc_id", "digest")
             .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("terms")))
 
 
@@ -98,9 +114,8 @@ def _with_terms(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame,
     """The identifiers of each text, and the patterns of revealing terms."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     found = with_identifiers(rows)
-    each = found.select("doc_id", "digest", "text", F.explode(F.concat(*PATTERNS)).alias("span")).select(
-        "doc_id", "digest", "span.value", F.concat_ws(" ", F.expr(f"substring(text, greatest(span.start - {NEAR_CHARS}, 0) + 1, least(span.start, {NEAR_CHARS}))"),
-                                                      F.expr(f"substring(text, span.end + 1, {NEAR_CHARS})")).alias("near"))
+    each = found.select("doc_id", "digest", "text", F.array_distinct(F.transform(F.concat(*PATTERNS), lambda s: F.sha2(s["value"], 256))).alias("entities"))
+    each = _generalised(each.where(F.size("entities") > 0).withColumn("rest", F.col("text")), "rest", lambda kind: "|").drop("text")
     return found, stored(revealing_terms(rows, stored(each, "identifiers")), "revealing-terms")
 
 
@@ -112,21 +127,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found, terms = _with_terms(docs, id_col, text_col)
     item = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     base = F.array_join(F.transform(F.concat(*PATTERNS), item), ",")
-    found = found.select("doc_id", "digest", *(F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS), base.alias("base"))
+    places = F.transform(F.concat(*PATTERNS), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    found = found.select("doc_id", "digest", *(F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS), base.alias("base"), places.alias("places"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     held = rows.join(terms, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).withColumn("parts", _parts(F.col("text"), F.col("terms"), F.lit(True)))
-    held = held.select("doc_id", "digest", F.array_join(F.transform(_spans(F.col("parts"), "term"), item), ",").alias("more"))
+    held = held.select("doc_id", "digest", _spans(F.col("parts"), "term").alias("more"))
+    # a name within an e-mail address is part of the address
+    outside = F.filter("more", lambda s: ~F.exists("places", lambda p: (p["start"] <= s["start"]) & (s["end"] <= p["end"])))
     return found.join(held, ["doc_id", "digest"], "left").select(
         "doc_id", *(f"n_{k}" for k in PATTERNS), F.sha2("base", 256).alias("base_sha256"),
-        F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("more", F.lit(""))).alias("spans"))
-
-
-def _masked(text: Column, parts: Column, kind: str) -> Column:
-    """``text`` with its valid matches replaced by the kind in brackets."""
-    label = F.lit(f"[{kind.upper()}]")
-    done = F.array_join(F.transform(parts, lambda p: F.concat(p["gap"], F.when(_valid(kind, p["found"]), label).otherwise(p["found"]))), "")
-    read = F.aggregate(parts, F.lit(0), lambda n, p: n + F.char_length(p["gap"]) + F.char_length(p["found"]))
-    return F.when(F.size(parts) > 0, F.concat(done, F.substring(text, read + 1, F.char_length(text)))).otherwise(text)
+        F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif(F.array_join(F.transform(outside, item), ","), F.lit(""))).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,10 +145,9 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     _, terms = _with_terms(docs, id_col, text_col)
     terms = terms.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("terms").alias("_terms"))
     rows = docs.join(terms, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest")), "left").withColumn("_text", F.col(text_col))
-    for kind, pattern in PATTERNS.items():
-        rows = rows.withColumn("_parts", _parts(F.col("_text"), F.lit(pattern), F.col("_text").rlike(HINTS[kind])))
-        rows = rows.withColumn("_text", _masked(F.col("_text"), F.col("_parts"), kind))
-    text = F.when(F.col("_terms").isNull(), F.col("_text")).otherwise(F.regexp_replace("_text", F.col("_terms"), F.lit("")))
+    rows = _generalised(rows, "_text", lambda kind: f"[{kind.upper()}]")
+    labels = F.lit(r"(\[(?:" + "|".join(PATTERNS).upper() + r")\])|")  # these stay, whatever the terms
+    text = F.when(F.col("_terms").isNull(), F.col("_text")).otherwise(F.regexp_replace("_text", F.concat(labels, "_terms"), F.lit("$1")))
     return rows.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -308,6 +308,19 @@ def test_terms_that_reveal_an_identifier(spark):
         assert (f"term:{at}:{at + 8}" in got[i]) == (i < 6) and (i < 6 or got[i] == "")
 
 
+def test_a_name_far_from_an_identifier_reveals_it(spark):
+    # made-up letters: the name at the head, the address in the signature
+    rows = [(i, f"{prose(3)} Lee, {prose(80)} Email: lee@mail.org") for i in range(6)] + [(10 + i, prose(90)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"].split(",") for r in personal_data.find_personal_data(frame).collect()}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(frame).collect()}
+    for i, text in rows[:6]:
+        at, end = text.find("Lee"), len(text)
+        assert f"term:{at}:{at + 3}" in got[i] and f"term:{end - 12}:{end - 9}" not in got[i]
+        assert "Lee" not in clean[i] and clean[i].endswith("[EMAIL]")
+    assert all(clean[i] == text for i, text in rows[6:])
+
+
 def test_pipeline_stages_keep_the_columns(spark, scratch):
     rows = [(i, prose(60) if i % 7 else "### " * 40, "en", f"site{i % 3}", 1) for i in range(120)]
     rows += [(200 + i, rows[1][1], "en", "site1", 1) for i in range(3)] + [(None, None, None, None, None)]
