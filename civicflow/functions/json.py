@@ -36,6 +36,17 @@ def parse_object(col: Column, keys: list[str]) -> Column:
     return F.when((F.size(pair) == 2) & (F.get(pair, F.lit(1))[_END] == "1"), F.get(pair, F.lit(0)))
 
 
+def complete_json(col: Column, kind: T.DataType) -> Column:
+    """JSON text of any shape parsed as ``kind``; NULL unless it is complete.
+
+    The text is read as the first field of an object whose last field marks the end, so
+    an answer that was cut off never gives a part of its rows.
+    """
+    whole = T.StructType([T.StructField("value", kind), T.StructField(_END, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), col, F.lit(f',"{_END}":"1"}}')), whole, {"allowSingleQuotes": "false"})
+    return F.when(parsed[_END] == "1", parsed["value"])
+
+
 def nested_text(parent_text: Column, key: str) -> Column:
     """Text of ``key`` inside a nested object held as JSON text."""
     return F.from_json(parent_text, text_struct([key]))[key]
@@ -77,5 +88,5 @@ def object_problem(col: Column) -> Column:
             .when(parse_object(col, []).isNull(), "malformed"))
 
 
-__all__ = ["text_struct", "parse_object", "nested_text", "first_present", "first_int",
+__all__ = ["text_struct", "parse_object", "complete_json", "nested_text", "first_present", "first_int",
            "amount_or_sum", "object_problem", "is_decimal_text"]

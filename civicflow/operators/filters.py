@@ -84,11 +84,14 @@ def within_last_days(col: Column, run_date: date, days: int = 30) -> Column:
 
 
 def active_in_category(end: Column, text: Column, keyword: str, code: Column, prefix: str) -> Column:
-    """No end date, and the licence text contains ``keyword`` (case-sensitive) or the
-    industry code starts with ``prefix``. A NULL in either test counts as false."""
-    in_category = F.coalesce(text.contains(keyword), F.lit(False)) | F.coalesce(
-        code.startswith(prefix), F.lit(False))
-    return end.isNull() & in_category
+    """No end date, and :func:`in_category`."""
+    return end.isNull() & in_category(text, keyword, code, prefix)
+
+
+def in_category(text: Column, keyword: str, code: Column, prefix: str) -> Column:
+    """The licence text contains ``keyword`` (case-sensitive) or the industry code starts
+    with ``prefix``. A NULL in either test counts as false."""
+    return F.coalesce(text.contains(keyword), F.lit(False)) | F.coalesce(code.startswith(prefix), F.lit(False))
 
 
 def flag_and_status(flag: Column, status: Column, allowed: Sequence[str]) -> Column:

@@ -8,6 +8,9 @@ what readers see.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,15 @@ from civicflow.plans import disclosures, jobs, restaurants, waitlists
 from civicflow.plans.params import DEFAULT, RunParams
 from civicflow.plans.staging import is_recent_business, is_recent_inspection, stage_disclosures
 from civicflow.session import fresh_dir, read_table
-from civicflow.sinks.publish import (CheckFailed, Published, SchemaChangeError, feed_store, publish_dataset, publish_feed,
+from civicflow.sinks.publish import (CheckFailed, Published, SchemaChangeError, dataset_store, feed_store, publish_dataset, publish_feed,
                                      read_published, read_table_version, refuse_type_changes, repeated_keys, replace_table)
 from civicflow.sinks.writers import written_once
 from civicflow.sources.files import has_published, read_prior_snapshot
 
 OPEN_RESTAURANTS = "open_restaurants"
+#: The exports of each mart.
+TARGETS = {OPEN_RESTAURANTS: ["feed"], "school_waitlists": ["dataset", "feed"], "disclosure_holdings": ["dataset"], "city_jobs": ["dataset"]}
+log = logging.getLogger(__name__)
 
 
 def enforce_feed_checks(mart: DataFrame, feed: str, required: list[str]) -> None:
@@ -40,7 +46,7 @@ def publish_open_restaurants(spark: SparkSession, registry: DataFrame, inspectio
     """Build the openings mart, enforce its checks and publish ``feeds/open_restaurants.json``."""
     with written_once(restaurants.open_restaurants(registry, inspections, p), "open-restaurants-mart") as mart:
         enforce_feed_checks(mart, OPEN_RESTAURANTS, ["id", "name", "lat", "lng"])
-        return publish_feed(mart, publish_root, OPEN_RESTAURANTS)
+        return publish_feed(mart, publish_root, OPEN_RESTAURANTS, as_of=p.as_of)
 
 
 # ---------------------------------------------------------------- queries
@@ -109,8 +115,8 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
     runs jobs submitted from several threads side by side). Returns one row per export
     (mart, target, rows), the row count observed while writing. A mart whose enforced
     checks fail (NULL or repeated ids in the openings feed, conflicting prior waitlist
-    rows), or whose published column types would change, is not published and has no row; its last committed version stays readable
-    and the other marts still publish.
+    rows), or whose published column types would change, is not published and has no row:
+    the log says why, its last committed version stays readable and the other marts still publish.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -121,11 +127,7 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
         "school_directory", "prior_waitlist_feed", "disclosure_items", "job_postings"]}
 
     def openings() -> list[tuple[str, str, int]]:
-        try:
-            pub = publish_open_restaurants(spark, t["business_locations"], t["restaurant_inspections"],
-                                           publish_root, p)
-        except CheckFailed:
-            return []
+        pub = publish_open_restaurants(spark, t["business_locations"], t["restaurant_inspections"], publish_root, p)
         return [(OPEN_RESTAURANTS, "feed", pub.rows)]
 
     def school_waitlists() -> list[tuple[str, str, int]]:
@@ -133,29 +135,30 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
             prior = read_prior_snapshot(spark, publish_root, waitlists.FEED_NAME)
         else:
             prior = stage_prior_waitlist(t["prior_waitlist_feed"])
-        if conflicting_keys(prior, waitlists.PRIOR_KEYS):
-            return []
+        conflicts = conflicting_keys(prior, waitlists.PRIOR_KEYS)
+        if conflicts:
+            raise CheckFailed(f"prior snapshot has {conflicts} keys with conflicting rows")
         mart_plan = waitlists.school_waitlists(t["waitlist_sheet"], t["school_aliases"], t["school_directory"],
                                                prior, p.as_of)
         with written_once(mart_plan, "school-waitlists-mart") as mart:
             violations = {"feed contract violations": [r["rule"] for r in check_feed(mart, "school_waitlists")
                                                        .collect()]}
             refuse_type_changes(mart, feed_store(spark, publish_root, waitlists.FEED_NAME), waitlists.FEED_NAME)
-            return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists").rows),
+            return [("school_waitlists", "dataset", publish_dataset(mart, publish_root, "school_waitlists", as_of=p.as_of).rows),
                     ("school_waitlists", "feed",
-                     publish_feed(mart, publish_root, "school_waitlists", checks=violations).rows)]
+                     publish_feed(mart, publish_root, "school_waitlists", checks=violations, as_of=p.as_of).rows)]
 
     def holdings() -> list[tuple[str, str, int]]:
         with written_once(disclosures.disclosure_holdings(t["disclosure_items"], p.as_of),
                           "disclosure-holdings-mart") as mart:
             return [("disclosure_holdings", "dataset",
                      publish_dataset(mart, publish_root, "disclosure_holdings", "transaction_id",
-                                     checks=repeated_keys(mart, "transaction_id")).rows)]
+                                     checks=repeated_keys(mart, "transaction_id"), as_of=p.as_of).rows)]
 
     def city_jobs() -> list[tuple[str, str, int]]:
         with written_once(jobs.city_jobs(t["job_postings"], p), "city-jobs-mart") as mart:
             return [("city_jobs", "dataset",
-                     publish_dataset(mart, publish_root, "city_jobs", "id", checks=repeated_keys(mart, "id")).rows)]
+                     publish_dataset(mart, publish_root, "city_jobs", "id", checks=repeated_keys(mart, "id"), as_of=p.as_of).rows)]
 
     jobs_by_mart = {OPEN_RESTAURANTS: openings, "school_waitlists": school_waitlists,
                     "disclosure_holdings": holdings, "city_jobs": city_jobs}
@@ -163,23 +166,46 @@ def weekly_refresh(spark: SparkSession, tables: str, publish_root: str, p: RunPa
     if unknown:
         raise ValueError(f"no such mart: {', '.join(sorted(unknown))}")
 
-    def publish(job) -> list[tuple[str, str, int]]:
+    def publish(name: str, job) -> list[tuple[str, str, int]]:
         try:
             return job()
-        except SchemaChangeError:  # nothing was written; the other marts go on
+        except (CheckFailed, SchemaChangeError) as reason:  # nothing was written; the other marts go on
+            log.warning("%s was not published: %s", name, reason)
             return []
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        futures = [pool.submit(publish, job) for name, job in jobs_by_mart.items() if not marts or name in marts]
+        futures = [pool.submit(publish, name, job) for name, job in jobs_by_mart.items() if not marts or name in marts]
         rows = [row for f in futures for row in f.result()]
     return spark.createDataFrame(rows, "mart string, target string, rows bigint")
 
 
+def published_exports(spark: SparkSession, publish_root: str) -> DataFrame:
+    """Every export that has a published version: mart, target, rows, and the publish time of
+    the run that wrote it."""
+    rows = []
+    for mart, targets in TARGETS.items():
+        for target in targets:
+            latest = (feed_store if target == "feed" else dataset_store)(spark, publish_root, mart).latest()
+            if latest:
+                rows.append((mart, target, latest.rows, latest.as_of))
+    return spark.createDataFrame(rows, "mart string, target string, rows bigint, data_as_of string").withColumn(
+        "data_as_of", F.col("data_as_of").cast("timestamp_ntz"))
+
+
 def refresh_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     """One weekly refresh into a new publish root, reporting each export's row count."""
     return weekly_refresh(spark, tables, fresh_dir(spark, "publish"))
 
 
+def selected_mart_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """A full refresh, then one of the job postings alone, as on the afternoon of the same
+    day; returns what is published afterwards."""
+    root = fresh_dir(spark, "publish")
+    weekly_refresh(spark, tables, root)
+    weekly_refresh(spark, tables, root, replace(DEFAULT, as_of="2026-08-15 21:00:00"), marts=["city_jobs"])
+    return published_exports(spark, root)
+
+
 def materialize_table(spark: SparkSession, tables: str) -> DataFrame:
     """Write staged disclosures as a table, replace it from a query that reads it, read it back."""
     root = fresh_dir(spark, "warehouse")

@@ -9,24 +9,26 @@ changes measure movement since the last publish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions import lenient_int, recover_field, school_name_key
 from civicflow.functions.text import is_blank
 from civicflow.operators.filters import flag_and_status, require_non_blank
+from civicflow.operators.nearest import nearest_lower
 from civicflow.operators.joins import apply_aliases, conflicting_keys, enrich_by_name, snapshot_delta, unique_prior
-from civicflow.operators.quality import check_feed
+from civicflow.operators.quality import check_feed, feed_gate
 from civicflow.plans import sql_parts as q
 from civicflow.plans.params import DEFAULT, OPEN_SCHOOL_STATUSES
 from civicflow.plans.staging import COUNT_COLUMNS, stage_prior_waitlist, stage_schools, stage_waitlist
 from civicflow.session import fresh_dir, read_table
 from civicflow.sinks.publish import CheckFailed, feed_store, publish_dataset, publish_feed, read_published, refuse_type_changes
 from civicflow.sinks.writers import written_once
-from civicflow.sources.files import SCHOOL_WAITLISTS_SCHEMA, has_published, read_prior_snapshot
+from civicflow.sources.files import PRIOR_SCHEMA, SCHOOL_WAITLISTS_SCHEMA, has_published, read_prior_snapshot
 
 PRIOR_KEYS = ["school", "grade", "program_code"]
 FEED_NAME = "school_waitlists"
+MAP_NAME = "school_map"
 
 MART_COLUMNS = ["school", "grade", "program", "program_code", "initial_waitlist", "current_waitlist",
                 "offers_made", "offers_last_year", "lat", "lng", "address", "neighborhood",
@@ -87,6 +89,38 @@ def publish_waitlists(spark: SparkSession, sheet: DataFrame, aliases: DataFrame,
                           SCHOOL_WAITLISTS_SCHEMA)
 
 
+def school_map(mart: DataFrame, as_of: str = DEFAULT.as_of) -> DataFrame:
+    """One point for each school and place of the waitlists mart, with its programs and the
+    children waiting for them. Rows that no map can place are left out.
+
+    The id spells out school and place, so it never changes with the waitlists, and two
+    points can't share one, as they could with a hash.
+    """
+    place = ["school", "lat", "lng", "address", "neighborhood"]
+    points = mart.distinct().where(is_placed()).groupBy(place).agg(
+        F.countDistinct(F.struct("grade", "program_code")).alias("programs"), F.sum("current_waitlist").alias("current_waitlist"))
+    return points.select(
+        F.to_json(F.struct(*place), {"ignoreNullFields": "false"}).alias("id"), F.col("school").alias("name"), "lat", "lng", "address",
+        "neighborhood", "programs", "current_waitlist", F.lit(as_of).cast("timestamp_ntz").alias("data_as_of"))
+
+
+def is_placed() -> Column:
+    """Whether a row has both coordinates or an address."""
+    return (F.col("lat").isNotNull() & F.col("lng").isNotNull()) | ~is_blank(F.col("address"))
+
+
+def publish_school_map(mart: DataFrame, publish_root: str, as_of: str = DEFAULT.as_of) -> DataFrame:
+    """Check the school map against the feed contract and publish it. The version's commit
+    record says how many waitlist rows have no place on it. Returns the published rows."""
+    spark = mart.sparkSession
+    with written_once(mart, "school-waitlists-mart") as rows, written_once(school_map(rows, as_of), "school-map") as points:
+        failed = feed_gate(points, MAP_NAME, ["id", "name"])
+        if failed:
+            raise CheckFailed(f"{MAP_NAME}: failed checks {', '.join(failed)}")
+        published = publish_feed(points, publish_root, MAP_NAME, checks={"rows without a place": rows.distinct().where(~is_placed()).count()})
+    return read_published(spark, feed_store(spark, publish_root, MAP_NAME), published.commit, "feed")
+
+
 # ---------------------------------------------------------------- queries
 
 def _inputs(spark: SparkSession, tables: str):
@@ -136,15 +170,6 @@ def grade_recovery(spark: SparkSession, tables: str) -> DataFrame:
         F.col("grade"), F.col("concat_key"), F.col("school_name"), F.col("program_code")).alias("recovered_grade"))
 
 
-_RECOVERED = """(case when trim(grade) <> '' then trim(grade)
-      when length(concat_key) - length(school_name) - length(program_code) >= 0
-      then substr(concat_key, length(school_name) + 1, length(concat_key) - length(school_name) - length(program_code))
-      end)"""
-GRADE_RECOVERY_SQL = f"""
-select concat_key, school_name, grade, program_code, {_RECOVERED} as recovered_grade from ({_NAMED}) s
-"""
-
-
 def waitlist_counts_cast(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct count text of the sheet with its lenient integer value."""
     sheet = read_table(spark, tables, "waitlist_sheet")
@@ -222,9 +247,6 @@ def waitlist_snapshot_delta(spark: SparkSession, tables: str) -> DataFrame:
                          "offers_change")
 
 
-_DISTINCT_PRIOR = f"(select distinct * from ({_PRIOR}) p0)"
-
-
 def school_waitlists_mart(spark: SparkSession, tables: str) -> DataFrame:
     """The waitlists mart against the given prior feed, without publishing."""
     sheet, aliases, directory = _inputs(spark, tables)
@@ -289,3 +311,22 @@ def waitlist_offer_rates(spark: SparkSession, tables: str) -> DataFrame:
         F.sum("initial_waitlist").alias("initial_waitlist"), F.sum("offers_made").alias("offers_made"))
     rate = F.when(F.col("initial_waitlist") > 0, F.col("offers_made") / F.col("initial_waitlist"))
     return sums.withColumn("offer_rate", rate)
+
+
+def _first_waitlists(spark: SparkSession, tables: str) -> DataFrame:
+    """The waitlists mart of a first publish, with nothing to compare it with."""
+    return school_waitlists(*_inputs(spark, tables), spark.createDataFrame([], PRIOR_SCHEMA))
+
+
+def nearest_shorter_waitlist(spark: SparkSession, tables: str) -> DataFrame:
+    """For each school's grade and program, the nearest other school where the same program
+    has a shorter waitlist, however far away."""
+    columns = ["school", "grade", "program_code", "current_waitlist", "lat", "lng"]
+    rows = _first_waitlists(spark, tables).select(columns).dropna().where("lat between -90 and 90 and lng between -180 and 180").distinct()
+    found = nearest_lower(rows, ["grade", "program_code"], "school", "current_waitlist")
+    return found.select(*columns, F.col("nearest_name").alias("nearest_school"), F.col("nearest_value").alias("nearest_waitlist"), "distance_km")
+
+
+def school_map_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the waitlists as a map feed into a new store; returns the published points."""
+    return publish_school_map(_first_waitlists(spark, tables), fresh_dir(spark, "publish"))

@@ -62,12 +62,13 @@ def refuse_type_changes(df: DataFrame, store: VersionedStore, name: str) -> Comm
 
 
 def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None = None,
-                    checks: dict | None = None) -> Published:
+                    checks: dict | None = None, as_of: str | None = None) -> Published:
     """Create the dataset on first publish, else replace all of its rows.
 
     Raises :class:`SchemaChangeError` (writing nothing) when a column already
     published would change type. The row count is observed during the write.
-    ``checks`` (results of data-quality checks) are recorded in the version's commit.
+    ``checks`` (results of data-quality checks) and ``as_of`` (the run's publish time) are
+    recorded in the version's commit.
     """
     store = dataset_store(df.sparkSession, root, name)
     latest = refuse_type_changes(df, store, name)
@@ -76,7 +77,7 @@ def publish_dataset(df: DataFrame, root: str, name: str, primary_key: str | None
     version = store.next_version(latest)
     data_dir = store.new_data_dir(version)
     rows = write_csv(df, store.data_path(data_dir, "data.csv"))
-    commit = store.commit(version, name, df.schema, {"csv": f"{data_dir}/data.csv"}, rows, title, key, checks)
+    commit = store.commit(version, name, df.schema, {"csv": f"{data_dir}/data.csv"}, rows, title, key, checks, as_of)
     return Published(commit, rows)
 
 
@@ -113,7 +114,7 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_csv(spark, latest.path(store.root, "csv"), latest.schema)
 
 
-def publish_feed(df: DataFrame, root: str, name: str, checks: dict | None = None) -> Published:
+def publish_feed(df: DataFrame, root: str, name: str, checks: dict | None = None, as_of: str | None = None) -> Published:
     """Publish ``feeds/<name>.json``, one JSON array with explicit nulls, in a new version.
 
     A feed is one file whatever its size, written row by row by one task. The version also
@@ -129,7 +130,7 @@ def publish_feed(df: DataFrame, root: str, name: str, checks: dict | None = None
     rows = write_json_array(df, scratch, single_file=True, rows=df.count())
     promote_single_file(df.sparkSession, scratch, store.data_path(data_dir, f"feeds/{name}.json"))
     df.write.parquet(store.data_path(data_dir, "rows"))
-    commit = store.commit(version, name, df.schema, {"feed": rel, "rows": f"{data_dir}/rows"}, rows, checks=checks)
+    commit = store.commit(version, name, df.schema, {"feed": rel, "rows": f"{data_dir}/rows"}, rows, checks=checks, as_of=as_of)
     return Published(commit, rows)
 
 
@@ -175,10 +176,18 @@ def replace_table(df: DataFrame, root: str, name: str, version: int | None = Non
     return Published(commit, commit.rows or 0)
 
 
+def read_table_files(spark: SparkSession, store: VersionedStore, schema: T.StructType, buckets: dict) -> DataFrame:
+    """The rows in some buckets of a table that is kept in buckets."""
+    paths = [f"{store.root}/{own['path']}" for own in buckets.values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+
+
 def read_table_version(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The last committed version of a table written by :func:`replace_table`."""
+    """The last committed version of a table, written whole or in buckets."""
     store = table_store(spark, root, name)
     latest = store.latest()
     if latest is None:
         raise FileNotFoundError(f"table {name} has never been written")
+    if "buckets" in latest.files:
+        return read_table_files(spark, store, latest.schema, latest.files["buckets"])
     return spark.read.schema(latest.schema).parquet(latest.path(store.root, "parquet"))

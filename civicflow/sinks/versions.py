@@ -28,6 +28,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("files", T.StringType()),
     T.StructField("checks", T.StringType()),
+    T.StructField("as_of", T.StringType()),
 ])
 
 
@@ -41,6 +42,7 @@ class Commit:
     rows: int | None
     files: dict
     checks: dict | None = None
+    as_of: str | None = None
 
     def path(self, root: str, what: str) -> str:
         return os.path.join(root, self.files[what])
@@ -67,7 +69,7 @@ class VersionedStore:
             r = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_root}/{name}").first()
             if r is not None:  # else its record is still being written
                 return Commit(r.version, r.name, r.title, r.primary_key, T.StructType.fromJson(json.loads(r.schema)),
-                              r.rows, json.loads(r.files), json.loads(r.checks) if r.checks else None)
+                              r.rows, json.loads(r.files), json.loads(r.checks) if r.checks else None, r.as_of)
         return None
 
     def next_version(self, latest: Commit | None = None) -> int:
@@ -84,17 +86,19 @@ class VersionedStore:
         return f"{self.root}/{data_dir}/{what}"
 
     def commit(self, version: int, name: str, schema: T.StructType, files: dict, rows: int | None = None,
-               title: str | None = None, primary_key: str | None = None, checks: dict | None = None) -> Commit:
+               title: str | None = None, primary_key: str | None = None, checks: dict | None = None,
+               as_of: str | None = None) -> Commit:
         """Write the commit record of a version whose data is already fully written.
 
-        ``files`` maps names to paths relative to the store root. Two writers racing
+        ``files`` maps names to paths relative to the store root; ``as_of`` is the publish
+        time of the run. Two writers racing
         for one version number cannot both commit: the second record write fails.
         """
         record = [(version, name, title, primary_key, schema.json(), rows, json.dumps(files),
-                   json.dumps(checks) if checks is not None else None)]
+                   json.dumps(checks) if checks is not None else None, as_of)]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.commits_root}/{version_dir(version)}"))
-        return Commit(version, name, title, primary_key, schema, rows, files, checks)
+        return Commit(version, name, title, primary_key, schema, rows, files, checks, as_of)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

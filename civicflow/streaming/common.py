@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.session import is_folder
+from civicflow.sinks.buckets import BucketTable
 from civicflow.sinks.publish import read_table_version, replace_table, table_store
 
 
@@ -32,27 +33,31 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def batch_merger(root: str, name: str,
+def batch_merger(root: str, name: str, keys: Sequence[str],
                  merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                  after: Callable[[int, DataFrame], None] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that folds each micro-batch into a versioned table.
 
     Batch ``b`` produces table version ``b + 1`` from the last committed version and
-    the batch rows. A batch replayed after a restart finds its version committed and
+    the batch rows. Only the hash buckets of ``keys`` that the batch has rows for are read
+    and written. A batch replayed after a restart finds its version committed and
     does not fold it again, so no row is counted twice; a batch that died before its
     commit is redone from the same previous version. ``after`` then runs on the table
     for that version every time, replays included, and must itself skip work it has
     already committed (see :func:`versioned_step`).
     """
 
+    table = BucketTable(root, name, keys)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = table_store(spark, root, name)
         latest = store.latest()
         version = batch_id + 1
         if latest is None or latest.version < version:
-            previous = read_table_version(spark, root, name) if latest is not None else None
-            replace_table(merge(previous, batch), root, name, version=version)
+            held = batch.persist()  # read twice: for its buckets, then for its rows
+            table.merge(held, merge, version)
+            held.unpersist()
         if after is not None:
             after(version, read_table_version(spark, root, name))
 

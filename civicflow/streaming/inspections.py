@@ -63,7 +63,7 @@ def start_first_inspections(stream: DataFrame, work_root: str, registry: DataFra
     after = None
     if registry is not None:
         after = versioned_step(work_root, "open_restaurants", lambda first: openings_from(first, registry, p))
-    merger = batch_merger(work_root, "first_inspections", merge_first, after)
+    merger = batch_merger(work_root, "first_inspections", KEYS, merge_first, after)
     return (keyed_inspections(stream, p).writeStream.foreachBatch(merger)
             .option("checkpointLocation", checkpoint_of(work_root, "first_inspections"))
             .trigger(**(trigger or run_until_caught_up())).start())

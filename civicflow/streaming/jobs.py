@@ -22,7 +22,7 @@ def upsert_by_id(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 def start_postings_upsert(stream: DataFrame, work_root: str, p: RunParams = DEFAULT, trigger: dict | None = None):
     """Stage and filter streamed postings, upserting them into the ``city_jobs`` table."""
     return (city_jobs(stream, p).writeStream
-            .foreachBatch(batch_merger(work_root, "city_jobs", upsert_by_id))
+            .foreachBatch(batch_merger(work_root, "city_jobs", ["id"], upsert_by_id))
             .option("checkpointLocation", checkpoint_of(work_root, "city_jobs"))
             .trigger(**(trigger or run_until_caught_up())).start())
 

@@ -19,7 +19,6 @@ PAIRS = [
     (waitlists.public_active_schools, waitlists.PUBLIC_ACTIVE_SCHOOLS_SQL),
     (waitlists.nonblank_school_filter, waitlists.NONBLANK_SCHOOL_FILTER_SQL),
     (waitlists.alias_crosswalk, waitlists.ALIAS_CROSSWALK_SQL),
-    (waitlists.grade_recovery, waitlists.GRADE_RECOVERY_SQL),
     (waitlists.waitlist_counts_cast, waitlists.WAITLIST_COUNTS_CAST_SQL),
     (waitlists.stage_prior_waitlist_query, waitlists.STAGE_PRIOR_WAITLIST_SQL),
     (disclosures.disclosure_text_fields, disclosures.DISCLOSURE_TEXT_FIELDS_SQL),

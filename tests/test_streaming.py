@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from civicflow.plans.jobs import city_jobs
 from civicflow.plans.restaurants import first_inspections
-from civicflow.sinks.publish import read_table_version
+from civicflow.sinks.publish import read_table_version, table_store
 from civicflow.streaming.common import batch_merger, run_available, table_stream
 from civicflow.streaming.disclosures import start_disclosure_dedupe
-from civicflow.streaming.inspections import merge_first, start_first_inspections
+from civicflow.streaming.inspections import KEYS, merge_first, start_first_inspections
 from civicflow.streaming.jobs import start_postings_upsert, upsert_by_id
 from civicflow.sources.files import DISCLOSURE_ITEM_SCHEMA, JOB_POSTING_SCHEMA
 
@@ -52,7 +52,7 @@ def test_first_inspections_restart_and_order(spark, scratch):
 
 
 def test_replayed_batch_is_not_applied_twice(spark, scratch):
-    merge = batch_merger(scratch, "first", merge_first)
+    merge = batch_merger(scratch, "first", KEYS, merge_first)
     rows = spark.createDataFrame([("cafe", "1 a st", dt.date(2026, 8, 1)), ("cafe", "1 a st", dt.date(2026, 8, 3))],
                                  "name_key string, addr_key string, inspection_date date")
     merge(rows, 0)
@@ -111,11 +111,11 @@ def test_follow_up_step_catches_up_after_a_stop_between_commits(spark, scratch):
         raise RuntimeError("stopped before the follow-up commit")
 
     try:
-        batch_merger(scratch, "first", merge_first, failing)(rows, 0)
+        batch_merger(scratch, "first", KEYS, merge_first, failing)(rows, 0)
     except RuntimeError:
         pass
     step = versioned_step(scratch, "doubled", lambda t: t.withColumn("inspections", F.col("inspections") * 2))
-    replay = batch_merger(scratch, "first", merge_first, step)
+    replay = batch_merger(scratch, "first", KEYS, merge_first, step)
     replay(rows, 0)
     replay(rows, 0)
     assert calls == [1]
@@ -156,3 +156,21 @@ def test_stream_reads_only_its_own_table(spark, scratch):
                  .option("checkpointLocation", f"{folder}/log").start(f"{folder}/out"))
         run_available(query)
         assert spark.read.parquet(f"{folder}/out").count() == 1
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
+    merge = batch_merger(scratch, "first", KEYS, merge_first)
+    rows = spark.createDataFrame([(f"cafe {i}", f"{i} oak st", dt.date(2026, 8, 1)) for i in range(300)], "name_key string, addr_key string, inspection_date date")
+    merge(rows, 0)
+    store = table_store(spark, scratch, "first")
+    before = store.latest().files["buckets"]
+    for batch in (1, 2):
+        merge(rows.limit(2).withColumn("inspection_date", F.lit(dt.date(2026, 7, batch))), batch)
+    after = store.latest().files["buckets"]
+    assert len(before) > 40 and 1 <= sum(before[k] != after[k] for k in before) <= 2
+    changed = [k for k in before if before[k] != after[k]]
+    assert not os.path.exists(f"{store.root}/{before[changed[0]]['path']}")  # two versions back
+    assert all(os.path.exists(f"{store.root}/{own['path']}") for own in after.values())
+    table = read_table_version(spark, scratch, "first")
+    assert table.count() == 300 == store.latest().rows
+    assert {(r.first_inspected, r.inspections) for r in table.where("inspections > 1").collect()} == {(dt.date(2026, 7, 1), 3)}
