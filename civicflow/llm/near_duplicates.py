@@ -23,8 +23,8 @@ BANDS, ROWS = 12, 3
 CELLS, SLACK = 512, 0.1
 #: A sketch samples the weight of a shingle once in each such step; all weights are over twice as high.
 STEP = 0.25
-#: Texts that a task compares with as many others by their sketches.
-BLOCK = 2048
+#: Texts, and characters of them, that a task compares with as many others.
+BLOCK, BLOCK_CHARS = 2048, 1 << 24
 #: Document frequencies are counted in this many hashed buckets, whatever the input.
 FREQUENCY_BUCKETS = 1 << 17
 #: Shingles in a smaller share of documents all weigh the same. The buckets' overlap stays below it.
@@ -156,12 +156,12 @@ def _sign(rows: DataFrame, weights) -> DataFrame:
 
 
 def _sketched(texts: DataFrame, weights) -> DataFrame:
-    """The sketch of each text."""
+    """The texts with their sketches."""
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "sketch": [sketch(*weighted(text, weights.value)) for text in batch["text"]]})
+            yield batch.assign(sketch=[sketch(*weighted(text, weights.value)) for text in batch["text"]])
 
-    return texts.select("doc", "text").mapInPandas(draw, f"doc {texts.schema['doc'].dataType.simpleString()}, sketch binary")
+    return texts.select("doc", "text").mapInPandas(draw, f"doc {texts.schema['doc'].dataType.simpleString()}, text string, sketch binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
@@ -193,61 +193,69 @@ def _apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(main.where("stars > 1"), key).select(*key, "doc", "star", (F.col("star") != F.col("main")).alias("waits"))
 
 
-def _alike(waiting: DataFrame, members: DataFrame, least: float) -> DataFrame:
-    """For each waiting text (``doc``) and each other class (``star``) in one of its
-    buckets, the members whose sketches are like the text's (``heads``), the most alike
-    first. Large buckets are dealt out in blocks against blocks, so a task holds two
-    blocks, and a list is no longer than one."""
+def _joined(members: DataFrame, weights, least: float) -> DataFrame:
+    """Links ``doc`` and ``head`` that join the classes (``star``) of each bucket wherever
+    any of their texts are similar enough, one link for each join.
+
+    Each waiting text meets all texts of its bucket, which large buckets deal out in blocks
+    against blocks. A task verifies the pairs of its two blocks that look alike by their
+    sketches, the most alike first, and skips those whose classes it has already joined. So
+    it sends on fewer links than it has texts, however many pairs are alike.
+    """
     key = ["band", "value"]
-    sizes = waiting.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("w")).join(
-        members.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("m")), key)
+    blocks = lambda rows, name: rows.groupBy(key).agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.length("text")) / BLOCK_CHARS)).cast("int").alias(name))
+    waiting = members.where("waits")
+    sizes = blocks(waiting, "w").join(blocks(members, "m"), key)
     side = lambda rows, own, other, mine: rows.join(sizes, key).select(
-        *key, "doc", "star", "sketch", F.lit(mine).alias("waits"), F.pmod(F.xxhash64("doc"), F.col(own)).cast("int").alias(own),
+        *key, "doc", "star", "sketch", "text", F.lit(mine).alias("waits"), F.pmod(F.xxhash64("doc"), F.col(own)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
     rows = side(waiting, "w", "m", True).unionByName(side(members, "m", "w", False))
     rows = rows.withColumn("cell", F.xxhash64(*key, "w", "m"))
-    kind = waiting.schema["doc"].dataType.simpleString()
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pairs(cell: pd.DataFrame) -> pd.DataFrame:
-            a, b = cell[cell["waits"]], cell[~cell["waits"]]
-            x, y = (np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, CELLS) for part in (a, b))
-            found = []
-            for doc, star, own in zip(a["doc"], a["star"], x):
-                like = estimate(own, y)
-                near = np.flatnonzero((like >= least - SLACK) & (b["star"].to_numpy() != star))
-                near = near[np.argsort(-like[near], kind="stable")]
-                found += [(doc, other, heads.tolist()) for other, heads in b["doc"].iloc[near].groupby(b["star"].iloc[near])]
-            return pd.DataFrame(found, columns=["doc", "star", "heads"])
-
-        rest = None
-        for batch in batches:  # sorted by cell; the last cell may go on in the next batch
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            ends = np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1
-            for start, end in zip([0, *ends[:-1]], ends):
-                yield pairs(batch.iloc[start:end])
-            rest = batch.iloc[ends[-1] if len(ends) else 0:]
-        if rest is not None and len(rest):
-            yield pairs(rest)
-
-    return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "doc", "star", "sketch", "waits")
-            .mapInPandas(compare, f"doc {kind}, star {kind}, heads array<{kind}>"))
-
-
-def _linked(alike: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
-    """A link of each text to each class with a similar member. The most alike is verified
-    first; where it fails the next ones are, twice as many each time, until one passes or
-    none is left."""
-    links, start, size = None, 1, 1
-    while True:
-        pairs = alike.select("doc", "star", F.explode(F.slice("heads", start, size)).alias("head"))
-        found = stored(_verified(pairs.select("doc", "head").distinct(), texts, weights, least), "links")
-        links = found if links is None else links.union(found)
-        start, size = start + size, 2 * size
-        passed = pairs.join(found, ["doc", "head"]).select("doc", "star").distinct()
-        alike = stored(alike.where(F.size("heads") >= start).join(passed, ["doc", "star"], "left_anti"), "alike")
-        if alike.isEmpty():
-            return links
+    kind = members.schema["doc"].dataType.simpleString()
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        star = pd.factorize(cell["star"])[0]
+        docs, texts, waits = cell["doc"].tolist(), cell["text"].tolist(), cell["waits"].to_numpy()
+        sketches = np.frombuffer(b"".join(cell["sketch"]), np.uint8).reshape(-1, CELLS)
+        a, b = np.flatnonzero(waits), np.flatnonzero(~waits)
+        theirs, known, found = sketches[b], {}, []
+
+        def own(at: int) -> tuple:
+            if docs[at] not in known:
+                known[docs[at]] = weighted(texts[at], weights.value)
+            return known[docs[at]]
+
+        for i in a:
+            rest = np.flatnonzero(star[b] != star[i])
+            if not len(rest):
+                continue
+            like = estimate(sketches[i], theirs[rest])
+            near = np.flatnonzero(like >= least - SLACK)
+            near = b[rest[near[np.argsort(-like[near], kind="stable")]]]
+            while len(near):
+                j, near = near[0], near[1:]
+                if similarity(own(i), own(j)) >= least:
+                    found.append((docs[i], docs[j]))
+                    star[star == star[j]] = star[i]
+                    near = near[star[near] != star[i]]
+        return pd.DataFrame(found, columns=["doc", "head"])
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[pd.DataFrame] = []  # of a cell that may go on in the next batch
+        for batch in batches:  # sorted by cell
+            starts = [0, *(np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1), len(batch)]
+            for start, end in zip(starts, starts[1:]):
+                part = batch.iloc[start:end]
+                if parts and parts[0]["cell"].iat[0] != part["cell"].iat[0]:
+                    yield link(pd.concat(parts, ignore_index=True))
+                    parts = []
+                parts.append(part)
+        if parts:
+            yield link(pd.concat(parts, ignore_index=True))
+
+    return (rows.repartition("cell").sortWithinPartitions("cell").select("cell", "doc", "star", "sketch", "text", "waits")
+            .mapInPandas(join, f"doc {kind}, head {kind}"))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,8 +265,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
     Equal texts are merged first. In each band's bucket one text, the one that shares
     most buckets with others, is compared with the rest. Those that differ elect the next
     one as long as that links a tenth of them. Where a bucket still holds several classes,
-    all texts but those of the largest are then compared with all of the bucket by
-    sketches. So no bucket is paired out, and none is cut. NULL,
+    all texts but those of the largest are then compared with all of the bucket, until its
+    classes are joined or differ. So no bucket is paired out, and none is cut. NULL,
     empty and blank texts equal each other if their characters do. Rows without an id
     are left out; rows that share an id share a class.
     """
@@ -289,10 +297,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
         if left > 0.9 * before or not left or found.isEmpty():
             break
     members = stored(_apart(buckets, links), "buckets")
-    sketches = _sketched(texts.join(members.select("doc").distinct(), "doc", "left_semi"), weights)
-    members = stored(members.join(sketches, "doc"), "sketches")
-    alike = stored(_alike(members.where("waits").drop("waits"), members.drop("waits"), least), "alike")
-    links = links.union(_linked(alike, texts, weights, least))
+    sketches = stored(_sketched(texts.join(members.select("doc").distinct(), "doc", "left_semi"), weights), "sketches")
+    links = links.union(stored(_joined(members.join(sketches, "doc"), weights, least), "links"))
 
     # equal texts hang on the lowest id among them; rows that share an id link their texts
     own = signed.join(distinct.select("h1", "h2", "doc"), ["h1", "h2"]).select("doc_id", "doc").distinct()
@@ -303,9 +309,11 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY, id_col: s
 
 def one_of_each(docs: DataFrame, least: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with the lowest id of each class, once each, and the rows
-    without an id."""
+    without an id. Of rows that share an id, the one whose text comes first stays."""
     kept = near_duplicate_classes(docs, least, id_col, text_col).where("doc_id = class_id").select(F.col("doc_id").alias(id_col)).distinct()
-    once = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    place = F.struct(F.col(text_col), F.xxhash64(row))
+    once = docs.join(kept, id_col, "left_semi").groupBy(id_col).agg(F.min_by(row, place).alias("row")).select("row.*")
     return once.union(docs.where(F.col(id_col).isNull()))
 
 
