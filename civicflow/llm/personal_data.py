@@ -12,8 +12,8 @@ from civicflow.session import read_table
 
 #: A term goes where it holds this share of the information in an identifier ...
 DISCLOSURE = 0.75
-#: ... and stands in the identifier's documents between this many different pairs of words.
-SETTINGS = 3
+#: ... and stands beside so many words that most of the identifier's texts don't have there.
+NEIGHBOURS = 4
 
 # Each pattern begins only where a match can, and never gives back what it took, so that
 # long runs of digits or letters are read once. \G is the end of the match before.
@@ -81,74 +81,96 @@ def _generalised(rows: DataFrame, col: str, label: Callable[[str], str]) -> Data
     return rows.drop("_parts")
 
 
+def _words(text: str) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}]+")
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The terms that give an identifier away, as a pattern for each document
-    (``doc_id`` and ``digest``) that holds the identifier. ``found`` has the identifiers of
-    each document (``entities``) and its text without them (``rest``).
+    """The terms that give an identifier away, as a pattern for each text (``digest``) that
+    holds the identifier.
+
+    ``docs`` has the ``text`` of every document. ``found`` has each distinct text with identifiers
+    (``entities``), its number of ``copies``, and the text without the identifiers (``rest``).
 
     For a term t and an identifier e that share documents, wherever they stand in them,
     the pointwise mutual information of t and e over all documents is set against the
-    information in e. Terms that share a single document with e, or always stand between
-    the same words, as in copies of one text, tell nothing.
+    information in e. An identifier in all documents has none. Terms that share a single
+    text with e, or mostly stand beside the same words, as in copies of one text, tell
+    nothing.
+
+    A term in too many documents can't reach the threshold with any identifier, so only rare
+    ones are paired with identifiers; and identifiers that stand in the same texts count as one.
     """
-    each = found.select("doc_id", "digest", "rest", F.explode("entities").alias("entity"))
-    known = stored(each.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= SETTINGS), "known-identifiers")
-    held = each.join(known, "entity").withColumn("words", F.split(F.lower("rest"), r"[^\p{L}]+"))
-    # an identifier in a third of all documents is combined by task before the shuffle
-    both = (held.select("entity", "with_entity", F.explode(F.array_distinct("words")).alias("term")).where("term <> ''")
-            .groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both")).where("with_both > 1"))
-    both = stored(both, "shared-terms")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    counts = words.groupBy(F.xxhash64("term").alias("hash")).agg(F.count("*").alias("with_term"))
-    every = docs.select(F.count("*").alias("every"))
-    lost = F.log(F.greatest(F.col("with_term") / F.col("with_both"), F.lit(1.0))) / F.log(F.greatest(F.col("every") / F.col("with_entity"), F.lit(1.0)) + 1e-9)
-    near = stored(both.join(counts, F.xxhash64("term") == F.col("hash")).join(F.broadcast(every)).where(1 - lost >= DISCLOSURE).select("entity", "term"), "near-terms")
-    settings = (held.select("entity", "words", F.posexplode("words").alias("i", "term")).select(
-        "entity", "term", F.xxhash64(F.get("words", F.col("i") - 1), F.get("words", F.col("i") + 1)).alias("setting")).join(near, ["entity", "term"]))
-    reveal = settings.distinct().groupBy("entity", "term").count().where(F.col("count") >= SETTINGS).select("entity", "term")
-    return (each.select("doc_id", "digest", "entity").distinct().join(reveal, "entity").groupBy("doc_id", "digest")
+    every = docs.count()
+    each = found.select("digest", "copies", F.explode("entities").alias("entity"))
+    known = each.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("digest")).alias("where")).where(
+        (F.col("with_entity") > 1) & (F.col("with_entity") < every))
+    same = known.groupBy("with_entity", "where").agg(F.min("entity").alias("group"))
+    known = known.join(same, ["with_entity", "where"]).select("entity", "group", "with_entity")
+    held = stored(each.join(known, "entity").select("digest", "copies", "group", "with_entity").distinct(), "known-identifiers")
+
+    # the highest document frequency of a term that shares all its documents with e, or as many as it may
+    most = F.pow("with_entity", F.lit(DISCLOSURE)) * F.pow(F.lit(float(max(every, 1))), F.lit(1 - DISCLOSURE)) + 1e-6
+    highest = held.agg(F.max(most)).first()[0] or 0.0
+    counts = docs.select(F.explode(F.array_distinct(_words("text"))).alias("term")).groupBy(F.xxhash64("term").alias("hash")).agg(
+        F.count("*").alias("with_term")).where(F.col("with_term").between(2, highest))
+    words = found.join(held.select("digest").distinct(), "digest", "left_semi").withColumn("words", _words("rest")).select(
+        "digest", "words", F.posexplode("words").alias("i", "term")).where("term <> ''")
+    beside = F.array(*(F.xxhash64(F.coalesce(F.get("words", F.col("i") + step), F.lit("")), F.lit(step)) for step in (-1, 1)))
+    words = words.select("digest", "term", F.explode(beside).alias("beside"), F.xxhash64("term").alias("hash"))
+    rare = stored(words.join(counts, "hash").select("digest", "term", "with_term", "beside").distinct(), "rare-terms")
+
+    both = rare.select("digest", "term", "with_term").distinct().join(held, "digest").where(F.col("with_term") <= most)
+    both = both.groupBy("group", "term", "with_term", "with_entity").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts")).where("texts > 1")
+    lost = F.log(F.col("with_term") / F.col("with_both")) / F.log(every / F.col("with_entity"))
+    near = stored(both.where(1 - lost >= DISCLOSURE - 1e-9).select("group", "term", "texts"), "near-terms")
+    beside = rare.join(near.select("term").distinct(), "term", "left_semi").join(held.select("digest", "group"), "digest").join(near, ["group", "term"])
+    # neighbours in most of the texts are those of copies
+    own = beside.groupBy("group", "term", "texts", "beside").count().where(2 * F.col("count") <= F.col("texts"))
+    reveal = own.groupBy("group", "term").count().where(F.col("count") >= NEIGHBOURS)
+    return (held.join(reveal, "group").groupBy("digest")
             .agg(F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("terms")))
 
 
-def _with_terms(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """The identifiers of each text, and the patterns of revealing terms."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+def _with_terms(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The identifiers of each row's ``text``, and the patterns of revealing terms by ``digest``."""
     found = with_identifiers(rows)
-    each = found.select("doc_id", "digest", "text", F.array_distinct(F.transform(F.concat(*PATTERNS), lambda s: F.sha2(s["value"], 256))).alias("entities"))
-    each = _generalised(each.where(F.size("entities") > 0).withColumn("rest", F.col("text")), "rest", lambda kind: "|").drop("text")
-    return found, stored(revealing_terms(rows, stored(each, "identifiers")), "revealing-terms")
+    entities = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda s: F.sha2(s["value"], 256)))
+    each = found.select("digest", "text", entities.alias("entities")).where(F.size("entities") > 0)
+    each = each.groupBy("digest").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("text").alias("rest"))
+    return found, stored(revealing_terms(rows, stored(_generalised(each, "rest", lambda kind: "|"), "identifiers")), "revealing-terms")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and places of identifiers in each text, and of terms that give them away.
 
-    NULL texts count as empty. Rows that share an id are told apart by their text.
+    NULL texts count as empty. Each row gives one row, with or without an id.
     """
-    found, terms = _with_terms(docs, id_col, text_col)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    found, terms = _with_terms(rows)
     item = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     base = F.array_join(F.transform(F.concat(*PATTERNS), item), ",")
     places = F.transform(F.concat(*PATTERNS), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     found = found.select("doc_id", "digest", *(F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS), base.alias("base"), places.alias("places"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
-    held = rows.join(terms, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).withColumn("parts", _parts(F.col("text"), F.col("terms"), F.lit(True)))
-    held = held.select("doc_id", "digest", _spans(F.col("parts"), "term").alias("more"))
+    held = rows.select("digest", "text").join(terms, "digest").dropDuplicates(["digest"]).withColumn("parts", _parts(F.col("text"), F.col("terms"), F.lit(True)))
+    held = held.select("digest", _spans(F.col("parts"), "term").alias("more"))
     # a name within an e-mail address is part of the address
     outside = F.filter("more", lambda s: ~F.exists("places", lambda p: (p["start"] <= s["start"]) & (s["end"] <= p["end"])))
-    return found.join(held, ["doc_id", "digest"], "left").select(
+    return found.join(held, "digest", "left").select(
         "doc_id", *(f"n_{k}" for k in PATTERNS), F.sha2("base", 256).alias("base_sha256"),
         F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif(F.array_join(F.transform(outside, item), ","), F.lit(""))).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with identifiers generalised to their kind and revealing terms removed
-    from the text. Every row and column stays; NULL texts stay NULL."""
-    _, terms = _with_terms(docs, id_col, text_col)
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("terms").alias("_terms"))
-    rows = docs.join(terms, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest")), "left").withColumn("_text", F.col(text_col))
-    rows = _generalised(rows, "_text", lambda kind: f"[{kind.upper()}]")
+    from the text. Every row and column stays, whatever its name; NULL texts stay NULL."""
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
+    _, terms = _with_terms(rows.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text")))
+    rows = rows.withColumn("digest", F.xxhash64("text")).join(terms, "digest", "left")
+    rows = _generalised(rows, "text", lambda kind: f"[{kind.upper()}]")
     labels = F.lit(r"(\[(?:" + "|".join(PATTERNS).upper() + r")\])|")  # these stay, whatever the terms
-    text = F.when(F.col("_terms").isNull(), F.col("_text")).otherwise(F.regexp_replace("_text", F.concat(labels, "_terms"), F.lit("$1")))
-    return rows.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+    text = F.when(F.col("terms").isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.concat(labels, "terms"), F.lit("$1")))
+    return rows.select(*(text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

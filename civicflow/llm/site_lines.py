@@ -12,6 +12,8 @@ from civicflow.session import read_table
 SITES = 10
 #: Registers of a sketch, as a power of two, and three times its relative error.
 SKETCH_BITS, MARGIN = 10, 0.1
+#: The column that counts the lines removed.
+REMOVED = "removed_lines"
 
 
 def boilerplate_lines(docs: DataFrame, sites: int = SITES, id_col: str = "doc_id", text_col: str = "text",
@@ -44,17 +46,17 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, id_col: str = "doc_i
                        site_col: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines cut out of the text, and ``removed_lines``, their number.
 
-    Every row stays, with all its columns. NULL texts stay NULL; rows without an id are
+    Every row stays, with all its columns; one named ``removed_lines`` is replaced. NULL texts stay NULL; rows without an id are
     left as they are and not counted; rows without a site count as one site.
     """
-    gone = boilerplate_lines(docs, sites, id_col, text_col, site_col).select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("gone").alias("_gone"))
-    rows = docs.join(gone, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest")), "left")
-    rows = rows.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text_col, "\n")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
-    return rows.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-                       F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("removed_lines"))
+    gone = boilerplate_lines(docs, sites, id_col, text_col, site_col)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("digest", F.xxhash64("text")).join(gone, ["doc_id", "digest"], "left")
+    rows = rows.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
+    return rows.select(*(text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c != REMOVED),
+                       F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias(REMOVED))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
