@@ -21,7 +21,7 @@ from civicflow.session import read_table
 
 #: The split pattern of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct word texts that a worker remembers; the memory is emptied when full.
+#: Distinct word texts, and pairs of tokens, that a worker remembers; a memory is emptied when full.
 REMEMBERED = 1_000_000
 # A word with the white space before it; no match of the split pattern crosses its end.
 _UNIT = re.compile(r"\s*\S+|\s+")
@@ -100,8 +100,9 @@ class BytePairEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without special tokens."""
         units, known = ([text] if _SEPARATORS.search(text) else _UNIT.findall(text)), self.units
-        if len(known) > REMEMBERED:
-            known.clear()
+        for memory in (known, self.fits):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         out = []
         for unit in units:
             ids = known.get(unit)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civicflow.llm.ranges import with_neighbours
+from civicflow.llm.ranges import dealt, with_neighbours
 from civicflow.session import read_table
 
 GRAM_WORDS = 5
@@ -61,7 +61,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("place"))
-    rows = with_fingerprint(with_neighbours(rows, "place", ring=True).where("guest >= 0"), "text", "own")
+    rows = dealt(with_fingerprint(with_neighbours(rows, "place", ring=True).where("guest >= 0"), "text", "own"))
     order = Window.partitionBy("part").orderBy("guest", "place", "text")
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.tables import stored
 from civicflow.llm.workers import ship_package
 from civicflow.session import read_table
 
@@ -200,13 +201,13 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, capac
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place every piece of every document in a sequence of at most ``capacity`` tokens.
 
-    Only documents longer than a sequence are cut. Pieces are dealt at random into
-    groups of bounded size, and each group is packed on its own; only lengths and ids
-    are shuffled. A NULL or empty text is ``end_id`` alone; repeated rows are packed as
+    Only documents longer than a sequence are cut. A piece that fills a sequence is one by
+    itself. The others, at most one a document, are dealt at random into groups of bounded
+    size, and each group is packed on its own; only lengths and ids are shuffled. A NULL or empty text is ``end_id`` alone; repeated rows are packed as
     often as they occur.
     """
     groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
-    pieces = token_pieces(docs, vocabulary_path, end_id, capacity, id_col, text_col)
+    pieces = stored(token_pieces(docs, vocabulary_path, end_id, capacity, id_col, text_col), "token-pieces")
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
@@ -221,7 +222,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 1, capac
     # the checksum spreads pieces whose ids are NULL or repeated
     part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).alias("part")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.select("*", part).groupBy("part").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
+    packed = pieces.where(F.col("length") < capacity).select("*", part).groupBy("part").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
+    full = pieces.where(F.col("length") == capacity).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return packed.union(full)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _ranges(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` with each range (``part``) in a partition of its own."""
+    return rows.repartitionById(_ranges(rows), F.col("part"))
+
+
 def with_neighbours(rows: DataFrame, key: str, ring: bool = False) -> DataFrame:
     """Cut ``rows`` into ranges of the never-NULL column ``key``, numbered ``part``.
 
@@ -14,8 +23,7 @@ def with_neighbours(rows: DataFrame, key: str, ring: bool = False) -> DataFrame:
     range by guest and key gives every row its neighbours in the whole table. With
     ``ring`` the first key follows the last. The driver sees two keys for each range.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (rows.select(key).repartitionByRange(count, key).groupBy(F.spark_partition_id().alias("at"))
+    found = (rows.select(key).repartitionByRange(_ranges(rows), key).groupBy(F.spark_partition_id().alias("at"))
              .agg(F.min(key).alias("first"), F.max(key).alias("last")).collect())
     ends = sorted((r["first"], r["last"]) for r in found)
     if not ends:

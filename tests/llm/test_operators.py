@@ -7,6 +7,7 @@ repeated rows and extra columns with clashing names.
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -145,6 +146,14 @@ def test_packing_round_trip(docs):
     assert got["sequence_id"].nunique() <= -(-got["length"].sum() // 256) + 1
 
 
+def test_a_long_document_fills_sequences_of_its_own(spark):
+    rows = [(0, " ".join(["word"] * 100_000))] + [(i, prose(5)) for i in range(1, 50)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), WORDS).toPandas()
+    sizes = packed.groupby("sequence_id")["length"].sum()
+    assert (sizes[:-1].sort_values()[1:] == 4096).all() and len(sizes) == -(-packed["length"].sum() // 4096)
+    assert (packed["sequence_id"] < 0).sum() == 100_001 // 4096
+
+
 def test_words_encoded_together_keep_their_ids():
     encoder = Tokenizer.from_file(WORDS)
     encoder.encode_special_tokens = True
@@ -173,6 +182,21 @@ def test_page_text(spark):
     assert got == {0: "Head One two three Four <5", 1: "Own & only 1", 2: "Own & only 2", 3: "Site news Own & only 3 Read more", 4: "", 5: "", 9: "No URL", None: ""}
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<ul><li class='share'>Tweet<li>Keep me</ul><p>Two</p>", ["Keep me", "Two"]), ("<ul><li class=share>a<ul><li>b</ul><li>c</ul>d", ["c", "d"]),
+    ("<table><tr><td class=ad>x<td>y<tr><td>z</table>q", ["y", "z", "q"]), ("<dl><dt class=ad>x<dd>y</dl>z", ["y", "z"]),
+    ("<div><p class=ad>no<div>yes</div>", ["yes"]), ("<div class=ad><p>x</i></div>keep", ["keep"]), ("<div class=ad>x<br/></div><hr>keep<br>it", ["keep it"])])
+def test_elements_without_an_end_tag(html, blocks):
+    assert pages.text_blocks(html) == (False, blocks)
+
+
+def test_pages_of_repeated_lines_are_compared_quickly():
+    a, b = (rng.choice(["Share", "Read more"], 5000).tolist() for _ in range(2))
+    start = time.perf_counter()
+    assert len(pages.common_lines(a, b)) > 3500
+    assert time.perf_counter() - start < 1
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     for _ in range(300):
         a, b = ([int(x) for x in rng.integers(0, 4, rng.integers(0, 9))] for _ in range(2))
