@@ -35,18 +35,23 @@ class BucketTable:
         latest = store.latest()
         held: dict = dict(latest.files["buckets"]) if latest else {}
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        touched = {str(row[0]) for row in batch.select(bucket).distinct().collect()}
-        before = {k: held.pop(k) for k in touched if k in held}
+        touched, before = None, {}
+        if held:
+            batch = batch.persist()  # read twice: for its buckets, then for its rows
+            touched = {str(row[0]) for row in batch.select(bucket).distinct().collect()}
+            before = {k: held.pop(k) for k in touched if k in held}
         previous = read_table_files(spark, store, latest.schema, before) if before else None
         merged = merge(previous, batch)
-        if touched:
+        if touched is None or touched:
             data_dir = store.new_data_dir(version)
             path = store.data_path(data_dir, "data")
             merged.withColumn("_bucket", bucket).repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-            for row in spark.read.parquet(path).groupBy("_bucket").count().collect():
+            for row in spark.read.schema("_bucket int").parquet(path).groupBy("_bucket").count().collect():
                 folder = f"{data_dir}/data/_bucket={row['_bucket']}"
                 held[str(row["_bucket"])] = {"path": folder, "rows": row["count"]}
                 self.made.add(folder)
+        if touched is not None:
+            batch.unpersist()
         rows = sum(own["rows"] for own in held.values())
         commit = store.commit(version, self.name, merged.schema, {"buckets": held}, rows)
         for folder in self.retired:

@@ -55,9 +55,7 @@ def batch_merger(root: str, name: str, keys: Sequence[str],
         latest = store.latest()
         version = batch_id + 1
         if latest is None or latest.version < version:
-            held = batch.persist()  # read twice: for its buckets, then for its rows
-            table.merge(held, merge, version)
-            held.unpersist()
+            table.merge(batch, merge, version)
         if after is not None:
             after(version, read_table_version(spark, root, name))
 
