@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.tables import stored
+from civicflow.llm.tables import join_members, stored
 from civicflow.session import read_table
 
 #: A term goes where it holds this share of the information in an identifier ...
@@ -120,11 +120,22 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     words = words.select("digest", "term", F.explode(beside).alias("beside"), F.xxhash64("term").alias("hash"))
     rare = stored(words.join(counts, "hash").select("digest", "term", "with_term", "beside").distinct(), "rare-terms")
 
-    both = rare.select("digest", "term", "with_term").distinct().join(held, "digest").where(F.col("with_term") <= most)
-    both = both.groupBy("group", "term", "with_term", "with_entity").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts")).where("texts > 1")
+    # terms and identifiers meet outside the identifier's longest text first; that one is only asked for the
+    # pairs found elsewhere, so a long text doesn't pair all of its terms with all of its identifiers
+    sizes = rare.groupBy("digest").agg(F.count("*").alias("size"))
+    longest = stored(held.join(sizes, "digest").groupBy("group").agg(
+        F.max(F.struct("size", "digest", "copies")).alias("longest"), F.count("*").alias("members")), "longest-texts")
+    terms = rare.select("digest", "term", "with_term").distinct()
+    pair = ["group", "term", "with_term", "with_entity"]
+    elsewhere = stored(join_members(held, longest, ["group"], "members").where(F.col("digest") != F.col("longest.digest"))
+                       .join(terms, "digest").where(F.col("with_term") <= most).select(*pair, "digest", "copies", "longest"), "term-pairs")
+    there = elsewhere.select(*pair, "longest.digest", "longest.copies").distinct().join(terms.select("digest", "term"), ["digest", "term"])
+    pairs = elsewhere.drop("longest").unionByName(there)
+
+    both = pairs.groupBy(pair).agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts")).where("texts > 1")
     lost = F.log(F.col("with_term") / F.col("with_both")) / F.log(every / F.col("with_entity"))
     near = stored(both.where(1 - lost >= DISCLOSURE - 1e-9).select("group", "term", "texts"), "near-terms")
-    beside = rare.join(near.select("term").distinct(), "term", "left_semi").join(held.select("digest", "group"), "digest").join(near, ["group", "term"])
+    beside = pairs.select("group", "term", "digest").join(near, ["group", "term"]).join(rare.select("digest", "term", "beside"), ["digest", "term"])
     # neighbours in most of the texts are those of copies
     own = beside.groupBy("group", "term", "texts", "beside").count().where(2 * F.col("count") <= F.col("texts"))
     reveal = own.groupBy("group", "term").count().where(F.col("count") >= NEIGHBOURS)
