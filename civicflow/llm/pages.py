@@ -1,5 +1,5 @@
-"""Main text of web pages: the article where a page marks it, else what the page does
-not share with the page next to it on the same site."""
+"""Main text of web pages: what a page does not share with the page next to it on the same
+site, and the whole of the marked articles in which that stands."""
 
 from __future__ import annotations
 
@@ -43,19 +43,20 @@ PARAGRAPH_LIMITS = frozenset({"button", "object", "table", "td", "template", "th
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page, with whether each lies in an article."""
+    """Collects the text blocks of a page, with the number of the article that each lies in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, str]] = []
+        self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
         self.open: list[str] = []
-        self.inside = 0  # open article and main elements
+        self.inside: list[int] = []  # the article numbers of open article and main elements
+        self.articles = 0  # how many were numbered
         self.skipped = 0  # how many elements were open when one to be left out began, plus 1
 
     def end_block(self) -> None:
         if words := "".join(self.text).split():
-            self.blocks.append((self.inside > 0, " ".join(words)))
+            self.blocks.append((self.inside[-1] if self.inside else 0, " ".join(words)))
         self.text = []
 
     def close_from(self, place: int) -> None:
@@ -67,7 +68,7 @@ class _Blocks(HTMLParser):
         if len(self.open) < self.skipped:
             self.skipped = 0
         if not self.skipped:
-            self.inside = self.open.count("article") + self.open.count("main")
+            del self.inside[self.open.count("article") + self.open.count("main"):]
 
     def imply_ends(self, tags: set, limits: set | frozenset) -> None:
         """End the outermost open element of ``tags`` that lies within none of ``limits``."""
@@ -101,7 +102,13 @@ class _Blocks(HTMLParser):
             self.end_block()
             self.skipped = len(self.open)
         elif tag in ("article", "main"):
-            self.inside += 1
+            if "article" in self.open[:-1]:  # a part of that article
+                self.inside.append(self.inside[-1])
+            elif tag == "main":
+                self.inside.append(-1)
+            else:
+                self.articles += 1
+                self.inside.append(self.articles)
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
@@ -118,15 +125,37 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def text_blocks(html: str) -> tuple[bool, list[str]]:
+def page_blocks(html: str) -> tuple[list[int], list[str]]:
     """The blocks of a page outside menus, adverts and the like, with character references
-    decoded and white space made single; only those of its article if it marks one (True)."""
+    decoded and white space made single, and the number of each one's article (-1: it only
+    lies in the main element, 0: in neither)."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    article = [text for inside, text in parser.blocks if inside]
-    return bool(article), article or [text for _, text in parser.blocks]
+    return [article for article, _ in parser.blocks], [text for _, text in parser.blocks]
+
+
+def main_lines(articles: list[int], lines: list[str], own: set[int]) -> list[str]:
+    """The main text of a page whose lines at the positions ``own`` are its own.
+
+    On a page with marked articles these are the articles that hold a line of its own, with
+    all their lines: a sentence that two articles share belongs to both. Articles without
+    one, such as teasers that a site repeats, go, unless the page has no others. The main
+    element counts as an article for the lines that lie in no other.
+    """
+    if not any(articles):
+        return [line for i, line in enumerate(lines) if i in own]
+    kept = {articles[i] for i in own} - {0}
+    if max(kept, default=0) <= 0:  # the same articles again, perhaps under another heading
+        kept = set(articles) - {0}
+    return [line for article, line in zip(articles, lines) if article in kept]
+
+
+def text_blocks(html: str) -> tuple[bool, list[str]]:
+    """The main text of a page that is compared with no other, and whether it marks an article."""
+    articles, lines = page_blocks(html)
+    return any(articles), main_lines(articles, lines, set(range(len(lines))))
 
 
 def common_lines(a: list, b: list) -> set[int]:
@@ -175,11 +204,11 @@ def common_lines(a: list, b: list) -> set[int]:
     return found
 
 
-def own_lines(lines: list[str], others: list[str]) -> list[str]:
-    """``lines`` without those shared with the other page. Copies of one page tell
-    nothing about what is a template, so they are left whole."""
-    shared = common_lines(lines, others)
-    return lines if len(shared) == len(lines) else [line for i, line in enumerate(lines) if i not in shared]
+def own_lines(lines: list[str], others: list[str]) -> set[int]:
+    """The positions of ``lines`` that the other page doesn't share. Copies of one page
+    tell nothing about what is a template, so all their lines are their own."""
+    every = set(range(len(lines)))
+    return every - common_lines(lines, others) or every
 
 
 def _path_words(url: str) -> tuple[str, list[str]]:
@@ -199,9 +228,10 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     """The main text of each page and its length in code points.
 
     Pages are sorted by host and path, and each is compared with its nearer neighbour
-    there. A marked article is taken as it is; on other pages the lines that both pages
-    hold, in a longest common subsequence, are deleted. NULL or empty html gives an
-    empty text; a page without a URL or without a neighbour on its host loses no lines.
+    there: the lines that both hold, in a longest common subsequence, are the site's, the
+    others its own. The text is its own lines or, if it marks articles, all of those that
+    hold such lines. NULL or empty html gives an empty text; on a page without a URL or
+    without a neighbour on its host all lines are its own.
     """
     ship_package(pages.sparkSession)
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -213,19 +243,18 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [text_blocks(html) for html in batch["html"]]
+            found = [page_blocks(html) for html in batch["html"]]
             out = batch.drop(columns="html")
-            out["marked"] = [marked for marked, _ in found]
+            out["articles"] = [articles for articles, _ in found]
             out["lines"] = [lines for _, lines in found]
             yield out
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def text(before, page, after) -> str:
-            if page.marked or not page.url:
-                return " ".join(page.lines)
-            near = [(_closeness(page.url, p.url), p) for p in (before, after) if p is not None and p.part == page.part and p.url]
+            near = [(_closeness(page.url, p.url), p) for p in (before, after) if page.url and p is not None and p.part == page.part and p.url]
             closest, other = max(near, key=lambda n: n[0], default=(-1, None))
-            return " ".join(page.lines if closest < 0 else own_lines(list(page.lines), list(other.lines)))
+            lines = list(page.lines)
+            return " ".join(main_lines(list(page.articles), lines, own_lines(lines, [] if closest < 0 else list(other.lines))))
 
         before, page = None, None
         for batch in batches:
@@ -239,7 +268,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
             yield pd.DataFrame([(page.page_id, page.url, text(before, page, None))], columns=["page_id", "url", "text"])
 
     near = with_neighbours(rows, "place").mapInPandas(
-        parse, f"page_id {kind}, url string, place string, part int, guest int, marked boolean, lines array<string>")
+        parse, f"page_id {kind}, url string, place string, part int, guest int, articles array<int>, lines array<string>")
     return (dealt(near).sortWithinPartitions("part", "guest", "place")
             .mapInPandas(compare, f"page_id {kind}, url string, text string")
             .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -182,6 +182,21 @@ def test_page_text(spark):
     assert got == {0: "Head One two three Four <5", 1: "Own & only 1", 2: "Own & only 2", 3: "Site news Own & only 3 Read more", 4: "", 5: "", 9: "No URL", None: ""}
 
 
+def test_articles_are_compared_with_the_next_page(spark):
+    teaser, said = "<article><h2>Our shop</h2><p>Open daily</p></article>", "<p>As we said</p>"
+    html = {
+        "http://a.org/1": f"<main><p>Site news</p><article><h1>One</h1>{said}</article>{teaser}</main>",
+        "http://a.org/2": f"<main><p>Site news</p><article><h1>Two</h1>{said}</article>{teaser}</main>",
+        "http://b.org/1": f"<p>Site news</p>{teaser}", "http://b.org/2": f"<p>Site news</p>{teaser}",
+        "http://c.org/1": f"<p>Site news</p>{teaser}<p>1</p>", "http://c.org/2": f"<p>Site news</p>{teaser}<p>2</p>",
+        "http://d.org/1": f"<p>Site news</p><article>{said}</article>", "http://d.org/2": "<p>Site news</p><p>No article</p>",
+        "http://e.org/1": f"<main><h1>Old</h1><article>{said}</article></main>", "http://e.org/2": f"<main><h1>New</h1><article>{said}</article></main>",
+    }
+    got = {r["url"]: r["text"] for r in pages.extract_pages(spark.createDataFrame(list(enumerate(html.items())), "page_id long, page struct<url: string, html: string>").select("page_id", "page.*")).collect()}
+    assert got == {"http://a.org/1": "One As we said", "http://a.org/2": "Two As we said", **{f"http://{s}.org/{i}": "Our shop Open daily" for s in "bc" for i in (1, 2)},
+                   "http://d.org/1": "As we said", "http://d.org/2": "No article", "http://e.org/1": "Old As we said", "http://e.org/2": "New As we said"}
+
+
 @pytest.mark.parametrize("html, blocks", [
     ("<ul><li class='share'>Tweet<li>Keep me</ul><p>Two</p>", ["Keep me", "Two"]), ("<ul><li class=share>a<ul><li>b</ul><li>c</ul>d", ["c", "d"]),
     ("<table><tr><td class=ad>x<td>y<tr><td>z</table>q", ["y", "z", "q"]), ("<dl><dt class=ad>x<dd>y</dl>z", ["y", "z"]),
