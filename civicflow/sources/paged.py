@@ -35,6 +35,10 @@ ship_by_value(sys.modules[__name__])
 #: The row identifier that every open-data dataset has.
 ROW_ID = ":id"
 BODY_SCHEMA = "slice long, seq long, start long, body string"
+#: The most pages that a task requests in one wave, so that one run anew repeats few requests.
+MOST_PAGES = 256
+#: Response bodies in a landed file: Spark decodes up to 4,096 rows of a file at once, which are large here.
+FILE_PAGES = 16
 
 
 class CapExceeded(RuntimeError):
@@ -106,30 +110,39 @@ def read_numbered_pages(spark: SparkSession, client, item_schema: T.StructType,
                         more_key: str = "hasNextPage", max_concurrency: int = 8) -> DataFrame:
     """All rows of a page-numbered source that only says whether another page follows.
 
-    Pages are requested in parallel waves of ``max_concurrency`` (page 1 upwards) until a
-    wave holds a page without a successor; pages after the first such page are ignored.
-    Each wave is landed as it arrives, all in one new table, which is read once the last
-    page is in; only the number of the last page reaches the driver.
+    Pages are requested in waves (page 1 upwards) until a wave holds a page without a
+    successor; pages after the first such page are ignored. In a wave ``max_concurrency``
+    tasks take turns at the pages, and each stops at a page without a successor. As waves
+    double in length, a long source needs few of them. Each wave is landed as it arrives,
+    all in one new table, which is read once the last page is in; only the number of the
+    last page reaches the driver.
     """
     params = dict(params or {})
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for page in pdf["page"]:
-                body = client.fetch({**params, "currentPage": int(page)})
-                more = bool(json.loads(body).get(more_key))
-                yield pd.DataFrame({"page": [int(page)], "more": [more], "body": [body]})
+    def reader(end: int):
+        def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                for first in pdf["page"]:
+                    for page in range(int(first), end, max_concurrency):
+                        body = client.fetch({**params, "currentPage": page})
+                        more = bool(json.loads(body).get(more_key))
+                        yield pd.DataFrame({"page": [page], "more": [more], "body": [body]})
+                        if not more:
+                            break
+
+        return read
 
     schema = "page long, more boolean, body string"
     landed = f"{landing_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    last, first_page = None, 1
+    last, first_page, turns = None, 1, 1
     while last is None:
-        pages = spark.range(first_page, first_page + max_concurrency, numPartitions=max_concurrency)
-        fetched = pages.select(F.col("id").alias("page")).mapInPandas(read, schema)
+        end = first_page + turns * max_concurrency
+        firsts = spark.range(first_page, first_page + max_concurrency, numPartitions=max_concurrency)
+        fetched = firsts.select(F.col("id").alias("page")).mapInPandas(reader(end), schema)
         wave = f"{landed}/from={first_page}"
-        fetched.write.parquet(wave)
+        fetched.write.option("maxRecordsPerFile", FILE_PAGES).parquet(wave)
         last = spark.read.schema(schema).parquet(wave).filter(~F.col("more")).agg(F.min("page")).first()[0]
-        first_page += max_concurrency
+        first_page, turns = end, min(2 * turns, MOST_PAGES)
     bodies = spark.read.schema(schema).parquet(landed).filter(F.col("page") <= last)
     return _explode_items(bodies, items_key, item_schema)
 
